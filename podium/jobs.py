@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 
 from podium.functions.cells import clean, parse_int
 from podium.functions.cells import participant_kind as kind_of
-from podium.model import DEFAULT_AS_OF, DEFAULT_DISCIPLINE
+from podium.model import DEFAULT_AS_OF, DEFAULT_DISCIPLINE, FOREIGN_KEYS
+from podium.operators import integrity as I
 from podium.plans import analytics as A
+from podium.plans import keylog as K
+from podium.plans import load as L
+from podium.plans import quality as Q
+from podium.plans import rules as R
 from podium.plans import tables as TB
-from podium.sources.sheets import Sheets
+from podium.session import ensure_checkpoint_dir, scratch_path
+from podium.sources import store
+from podium.sources.sheets import Sheets, read_key_actions, read_workbooks
 
 
 def _load(spark: SparkSession, data_dir: str) -> TB.Load:
@@ -153,3 +160,185 @@ def team_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.approx_age_quantiles(_load(spark, data_dir).athletes, DEFAULT_AS_OF)
+
+
+# ------------------------------------------------------------- quality and checks
+
+
+def normalize_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.normalize_nulls(Sheets.read(spark, data_dir).athlete, "athlete_sheet")
+
+
+def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.cast_event_columns(Sheets.read(spark, data_dir).event)
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_not_null(Sheets.read(spark, data_dir).athlete)
+
+
+def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_domain(Sheets.read(spark, data_dir))
+
+
+def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_range(Sheets.read(spark, data_dir).athlete)
+
+
+def check_event_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_event_size(Sheets.read(spark, data_dir).event)
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_unique(Sheets.read(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.check_foreign_keys(_load(spark, data_dir).tables(), FOREIGN_KEYS)
+
+
+def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Counts of rejected rows by sheet and reason; the rejected rows are written first.
+
+    The quarantine (every rejected row with all its reasons) is written to
+    ``out_dir`` (default: a new folder under the checkpoint folder) and the
+    counts are read back from it.
+    """
+    out_dir = out_dir or scratch_path(spark, "quarantine")
+    Q.rejected_rows(Sheets.read(spark, data_dir)).write.mode("errorifexists").parquet(out_dir)
+    return Q.reason_counts(spark.read.parquet(out_dir))
+
+
+def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.staging_load(Sheets.read(spark, data_dir))
+
+
+def conform_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.conform_sheets(read_workbooks(spark, data_dir), Sheets.read(spark, data_dir))
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.column_profile(Sheets.read(spark, data_dir))
+
+
+def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.approx_column_profile(Sheets.read(spark, data_dir))
+
+
+def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    load = _load(spark, data_dir)
+    return Q.reconcile_counts(load.sheets, load.sport_events, load.athletes)
+
+
+def conflicting_athlete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.conflicting_rows(Sheets.read(spark, data_dir).athlete, "numSp",
+                              ["nomSp", "prenomSp", "pays", "categorieSp", "dateNaisSp"]) \
+        .withColumnRenamed("id", "athlete_id")
+
+
+def conflicting_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.conflicting_rows(Sheets.read(spark, data_dir).event, "numEp",
+                              ["nomEp", "formeEp", "nomDi", "categorieEp", "nbSportifsEp", "dateEp"]) \
+        .withColumnRenamed("id", "event_id")
+
+
+# ------------------------------------------------------------- rules
+
+
+def _flags(spark: SparkSession, data_dir: str):
+    load = _load(spark, data_dir)
+    return load, R.rule_flags(load)
+
+
+def rule_individual_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.rule_violations(_flags(spark, data_dir)[1], "individual_form")
+
+
+def rule_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.rule_violations(_flags(spark, data_dir)[1], "category")
+
+
+def rule_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.rule_violations(_flags(spark, data_dir)[1], "team_form")
+
+
+def rule_pair_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.rule_violations(_flags(spark, data_dir)[1], "pair_size")
+
+
+def rule_team_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.rule_violations(_flags(spark, data_dir)[1], "team_size")
+
+
+def registration_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.registration_gate(_flags(spark, data_dir)[1])
+
+
+def violations_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    load, flags = _flags(spark, data_dir)
+    return R.violations_by_country(load, R.registration_gate(flags))
+
+
+# ------------------------------------------------------------- load and publish
+
+
+def load_workbooks(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Full load under the flag policy; one row per published table with its row count."""
+    out_root = out_root or scratch_path(spark, "published")
+    pub = L.load_workbooks(spark, Sheets.read(spark, data_dir), out_root, policy="flag")
+    return I.row_counts(pub.tables.tables()).select(F.col("name").alias("table_name"), "n_rows")
+
+
+def quarantine_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load under the quarantine policy; the published medals."""
+    out_root = out_root or scratch_path(spark, "published")
+    pub = L.load_workbooks(spark, Sheets.read(spark, data_dir), out_root, policy="quarantine")
+    return pub.tables.medals.select("event_id", "medal", "registration_id")
+
+
+def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    load = _load(spark, data_dir)
+    m = load.medals
+    frames = {
+        "gold": m.where(F.col("medal") == "gold"),
+        "silver": m.where(F.col("medal") == "silver"),
+        "bronze": m.where(F.col("medal") == "bronze"),
+        "athlete_ages": A.athlete_ages(load.athletes, DEFAULT_AS_OF),
+        "team_sizes": A.team_sizes(load.teams, load.memberships),
+        "gold_team_avg_age": A.gold_team_avg_age(load, DEFAULT_AS_OF),
+        "medal_table": A.medal_table(A.medal_counts(A.medal_countries(load))),
+    }
+    return I.row_counts(frames)
+
+
+# ------------------------------------------------------------- key-change log
+
+
+def latest_key_action(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.latest_key_action(read_key_actions(spark, data_dir))
+
+
+def resolve_key_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return K.resolve_key_renames(read_key_actions(spark, data_dir))
+
+
+def delete_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
+    return K.delete_restrict(read_key_actions(spark, data_dir), _load(spark, data_dir))
+
+
+def delete_cascade(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Apply unblocked athlete and team deletes; write the reduced tables; the memberships left."""
+    out_root = out_root or scratch_path(spark, "published")
+    changed = K.delete_cascade(read_key_actions(spark, data_dir), _load(spark, data_dir))
+    snap = store.publish(spark, changed, out_root)
+    return store.read_snapshot(spark, snap)["memberships"].select("athlete_id", "team_id")
+
+
+def update_cascade(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Apply event id renames to every referring table, written together; the registrations after."""
+    out_root = out_root or scratch_path(spark, "published")
+    changed = K.update_cascade(read_key_actions(spark, data_dir), _load(spark, data_dir))
+    snap = store.publish(spark, changed, out_root)
+    return store.read_snapshot(spark, snap)["registrations"].select(
+        "registration_id", "event_id", "participant_id", "kind")

@@ -72,7 +72,7 @@ def participant_countries(load: Load) -> DataFrame:
 
 def medal_countries(load: Load) -> DataFrame:
     """Each medal with its team's country, else its athlete's, else NULL."""
-    regs = load.all_registrations.select("registration_id", "event_id", "participant_id", "kind")
+    regs = load.registrations
     m = load.medals.join(regs, ["registration_id", "event_id"])
     countries = participant_countries(load)
     return (
@@ -138,7 +138,7 @@ def country_participation(load: Load, medal_countries_df: DataFrame | None = Non
     mc = medal_countries_df if medal_countries_df is not None else medal_countries(load)
     a = load.athletes.groupBy("country").agg(F.count(F.lit(1)).alias("n_athletes"))
     t = load.teams.groupBy("country").agg(F.count(F.lit(1)).alias("n_teams"))
-    regs = load.all_registrations.where(F.col("kind").isin("team", "athlete")).select("participant_id", "kind")
+    regs = load.registrations.where(F.col("kind").isin("team", "athlete")).select("participant_id", "kind")
     countries = participant_countries(load)
     # Registrations are counted per participant first, so a participant with
     # many entries adds one row to the join instead of many.
@@ -172,7 +172,7 @@ def medal_table_by_category(load: Load) -> DataFrame:
 
 
 def event_entry_counts(load: Load) -> DataFrame:
-    regs = load.all_registrations.groupBy("event_id").agg(
+    regs = load.registrations.groupBy("event_id").agg(
         F.count(F.lit(1)).alias("n_registrations"),
         F.count_if(F.col("kind") == "athlete").alias("n_individual"),
         F.count_if(F.col("kind") == "team").alias("n_team"),

@@ -2,6 +2,43 @@
 -- athlete_sheet, event_sheet, entry_sheet and result_sheet. Missing-value
 -- tokens become NULL; ids parse after trimming spaces; dates parse from
 -- YYYY-MM-DD with an optional time. "First" is lowest (source_file, row_no).
+-- Cleaned raw sheets: each cell NULL when missing, otherwise its exact text.
+a_clean AS (
+  SELECT source_file, row_no,
+    CASE WHEN numSp IS NULL OR numSp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(numSp) = 'null' THEN NULL ELSE numSp END AS numSp,
+    CASE WHEN nomSp IS NULL OR nomSp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(nomSp) = 'null' THEN NULL ELSE nomSp END AS nomSp,
+    CASE WHEN prenomSp IS NULL OR prenomSp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(prenomSp) = 'null' THEN NULL ELSE prenomSp END AS prenomSp,
+    CASE WHEN pays IS NULL OR pays IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(pays) = 'null' THEN NULL ELSE pays END AS pays,
+    CASE WHEN categorieSp IS NULL OR categorieSp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(categorieSp) = 'null' THEN NULL ELSE categorieSp END AS categorieSp,
+    CASE WHEN dateNaisSp IS NULL OR dateNaisSp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(dateNaisSp) = 'null' THEN NULL ELSE dateNaisSp END AS dateNaisSp,
+    CASE WHEN numEq IS NULL OR numEq IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(numEq) = 'null' THEN NULL ELSE numEq END AS numEq
+  FROM athlete_sheet
+),
+e_clean AS (
+  SELECT source_file, row_no,
+    CASE WHEN numEp IS NULL OR numEp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(numEp) = 'null' THEN NULL ELSE numEp END AS numEp,
+    CASE WHEN nomEp IS NULL OR nomEp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(nomEp) = 'null' THEN NULL ELSE nomEp END AS nomEp,
+    CASE WHEN formeEp IS NULL OR formeEp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(formeEp) = 'null' THEN NULL ELSE formeEp END AS formeEp,
+    CASE WHEN nomDi IS NULL OR nomDi IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(nomDi) = 'null' THEN NULL ELSE nomDi END AS nomDi,
+    CASE WHEN categorieEp IS NULL OR categorieEp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(categorieEp) = 'null' THEN NULL ELSE categorieEp END AS categorieEp,
+    CASE WHEN nbSportifsEp IS NULL OR nbSportifsEp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(nbSportifsEp) = 'null' THEN NULL ELSE nbSportifsEp END AS nbSportifsEp,
+    CASE WHEN dateEp IS NULL OR dateEp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(dateEp) = 'null' THEN NULL ELSE dateEp END AS dateEp
+  FROM event_sheet
+),
+n_clean AS (
+  SELECT source_file, row_no,
+    CASE WHEN numIn IS NULL OR numIn IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(numIn) = 'null' THEN NULL ELSE numIn END AS numIn,
+    CASE WHEN numEp IS NULL OR numEp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(numEp) = 'null' THEN NULL ELSE numEp END AS numEp
+  FROM entry_sheet
+),
+r_clean AS (
+  SELECT source_file, row_no,
+    CASE WHEN numEp IS NULL OR numEp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(numEp) = 'null' THEN NULL ELSE numEp END AS numEp,
+    CASE WHEN gold IS NULL OR gold IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(gold) = 'null' THEN NULL ELSE gold END AS gold,
+    CASE WHEN silver IS NULL OR silver IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(silver) = 'null' THEN NULL ELSE silver END AS silver,
+    CASE WHEN bronze IS NULL OR bronze IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(bronze) = 'null' THEN NULL ELSE bronze END AS bronze
+  FROM result_sheet
+),
 a_rows AS (
   SELECT source_file, row_no,
     CASE WHEN regexp_full_match(trim(CASE WHEN numSp IS NULL OR numSp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(numSp) = 'null' THEN NULL ELSE numSp END, ' '), '-?[0-9]+') THEN TRY_CAST(trim(CASE WHEN numSp IS NULL OR numSp IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN', '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan') OR lower(numSp) = 'null' THEN NULL ELSE numSp END, ' ') AS BIGINT) END AS athlete_id,

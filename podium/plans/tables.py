@@ -275,3 +275,19 @@ class Load:
             "team_registrations": self.team_registrations,
             "medals": self.medals,
         }
+
+
+class TableSet:
+    """The nine published tables held as given DataFrames (e.g. read from a snapshot).
+
+    Offers the same attributes as :class:`Load`, so analytics and rules run
+    unchanged over stored tables.
+    """
+
+    def __init__(self, tables: dict):
+        self._t = dict(tables)
+        for name, df in self._t.items():
+            setattr(self, name, df)
+
+    def tables(self) -> dict:
+        return dict(self._t)
