@@ -15,6 +15,7 @@ from podium.functions.cells import participant_kind as kind_of
 from podium.model import DEFAULT_AS_OF, DEFAULT_DISCIPLINE, FOREIGN_KEYS
 from podium.operators import integrity as I
 from podium.plans import analytics as A
+from podium.plans import deliveries as D
 from podium.plans import keylog as K
 from podium.plans import load as L
 from podium.plans import quality as Q
@@ -342,3 +343,38 @@ def update_cascade(spark: SparkSession, data_dir: str, out_root: str | None = No
     snap = store.publish(spark, changed, out_root)
     return store.read_snapshot(spark, snap)["registrations"].select(
         "registration_id", "event_id", "participant_id", "kind")
+
+
+# ------------------------------------------------------------- deliveries and participants
+
+
+def lost_medals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.lost_medals(_load(spark, data_dir))
+
+
+def unknown_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.unknown_participants(_load(spark, data_dir))
+
+
+def participant_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.participant_load(_load(spark, data_dir))
+
+
+def approx_event_participants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.approx_event_participants(Sheets.read(spark, data_dir).entry)
+
+
+def daily_new_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.daily_new_registrations(Sheets.read(spark, data_dir).entry, read_workbooks(spark, data_dir))
+
+
+def late_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.late_workbooks(read_workbooks(spark, data_dir))
+
+
+def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.duplicate_workbooks(read_workbooks(spark, data_dir), Sheets.read(spark, data_dir))
+
+
+def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.duplicate_person_candidates(_load(spark, data_dir).athletes)
