@@ -16,6 +16,7 @@ from podium.model import DEFAULT_AS_OF, DEFAULT_DISCIPLINE, FOREIGN_KEYS
 from podium.operators import integrity as I
 from podium.plans import analytics as A
 from podium.plans import deliveries as D
+from podium.plans import incremental as INC
 from podium.plans import keylog as K
 from podium.plans import load as L
 from podium.plans import quality as Q
@@ -378,3 +379,32 @@ def duplicate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.duplicate_person_candidates(_load(spark, data_dir).athletes)
+
+
+# ------------------------------------------------------------- incremental loads
+
+
+def insert_or_ignore(spark: SparkSession, data_dir: str, cutoff: str = "2026-07-01") -> DataFrame:
+    """Append the athletes of late workbooks to the athletes stored from earlier ones.
+
+    Stored: athletes built from workbooks received before ``cutoff``; batch:
+    the athlete rows of every other workbook. Returns the resulting table
+    with ``origin`` (stored or batch).
+    """
+    wb = read_workbooks(spark, data_dir)
+    early = wb.where(F.col("received_at") < F.lit(cutoff).cast("timestamp")).select("source_file")
+    sheet = Sheets.read(spark, data_dir).athlete
+    stored = TB.athletes(sheet.join(early, "source_file", "left_semi"))
+    cols = ["athlete_id", "last_name", "first_name", "country", "category", "birth_date"]
+    batch = TB.parsed_athlete_rows(sheet.join(early, "source_file", "left_anti"))
+    accepted, _skipped = INC.insert_or_ignore(stored, batch, ["athlete_id"], valid=TB.valid_athlete_row())
+    return stored.select(*cols, F.lit("stored").alias("origin")).unionByName(
+        accepted.select(*cols, F.lit("batch").alias("origin")))
+
+
+def incremental_load(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load every workbook in delivery order into an incremental store; the final registrations."""
+    ensure_checkpoint_dir(spark)
+    root = store_root or scratch_path(spark, "incremental")
+    tables = INC.IncrementalStore(spark, root).run(read_workbooks(spark, data_dir), Sheets.read(spark, data_dir))
+    return INC.registrations_with_kind(tables)

@@ -23,3 +23,8 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """The full statement for job ``name``: shared CTEs, then its SELECT."""
     return "WITH\n" + _read("load_tables") + "\n" + _read(name)
+
+
+def with_tables(select_sql: str) -> str:
+    """A statement running ``select_sql`` over the shared load CTEs."""
+    return "WITH\n" + _read("load_tables") + "\n" + select_sql
