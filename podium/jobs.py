@@ -17,6 +17,7 @@ from podium.operators import integrity as I
 from podium.plans import analytics as A
 from podium.plans import deliveries as D
 from podium.plans import incremental as INC
+from podium.plans import keyapply as KA
 from podium.plans import keylog as K
 from podium.plans import load as L
 from podium.plans import quality as Q
@@ -408,3 +409,14 @@ def incremental_load(spark: SparkSession, data_dir: str, store_root: str | None
     root = store_root or scratch_path(spark, "incremental")
     tables = INC.IncrementalStore(spark, root).run(read_workbooks(spark, data_dir), Sheets.read(spark, data_dir))
     return INC.registrations_with_kind(tables)
+
+
+def apply_key_actions(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Replay the key-change log on the loaded tables, publish the result; each request's status."""
+    ensure_checkpoint_dir(spark)
+    out_root = out_root or scratch_path(spark, "published")
+    tables = _load(spark, data_dir)
+    outcome = KA.replay(read_key_actions(spark, data_dir), tables).checkpoint(eager=True)
+    changed = KA.apply_key_mapping(tables, outcome.where(F.col("row_type") == "key"))
+    store.publish(spark, changed, out_root)
+    return outcome.where(F.col("row_type") == "action").select("action_id", "status")
