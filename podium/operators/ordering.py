@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.session import ensure_checkpoint_dir
+
 # Width of a numbering bucket, in row positions of one file. One bucket is
 # numbered by one task, so this bounds the rows a single task sorts.
 BUCKET_ROWS = 1 << 20
@@ -42,9 +44,12 @@ def dense_number(df: DataFrame, order, buckets, out: str = "n", start: int = 1)
 
     A global ``row_number()`` sorts every row in one task. Here rows are split
     into buckets that are consecutive ranges of the order (``buckets`` must be
-    non-decreasing along ``order``, e.g. (source_file, row_no div width)); the
-    small table of bucket counts gets running offsets, and each bucket is
-    numbered by its own task. Order keys must be unique per row.
+    non-decreasing along ``order``, e.g. (source_file, row_no div width)).
+    Each bucket is numbered by its own task; the per-bucket maxima (one row
+    per bucket) get running offsets, which are joined back. The locally
+    numbered rows are checkpointed once to the shared checkpoint folder, so
+    both uses read them instead of recomputing the input. Order keys must be
+    unique per row.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order]
     bucket_names = []
@@ -55,15 +60,16 @@ def dense_number(df: DataFrame, order, buckets, out: str = "n", start: int = 1)
         if not isinstance(b, str):
             cols.append(b.alias(name))
     withb = df.select("*", *cols) if cols else df
-    counts = withb.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_cnt"))
+    within = Window.partitionBy(*bucket_names).orderBy(*order)
+    ensure_checkpoint_dir(df.sparkSession)
+    local = withb.withColumn("_rn", F.row_number().over(within)).checkpoint(eager=True)
+    counts = local.groupBy(*bucket_names).agg(F.max("_rn").alias("_cnt"))
     # One row per bucket: a single ordered pass over this small table is cheap.
     running = Window.orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*bucket_names, F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(*bucket_names).orderBy(*order)
-    numbered = withb.join(offsets, bucket_names).withColumn(
-        out, (F.row_number().over(within) + F.col("_off") + F.lit(start - 1)).cast("long")
-    )
-    return numbered.drop("_off", *[n for n in bucket_names if n.startswith("_b")])
+    numbered = local.join(offsets, bucket_names).withColumn(
+        out, (F.col("_rn") + F.col("_off") + F.lit(start - 1)).cast("long"))
+    return numbered.drop("_rn", "_off", *[n for n in bucket_names if n.startswith("_b")])
 
 
 def rank_groups(df: DataFrame, order, out: str = "rank", partition=None) -> DataFrame:

@@ -42,9 +42,8 @@ def gold_team_avg_age(load: Load, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     exact integer arithmetic: round(100 * S / (n * 365.25)) = round(400 S / 1461 n).
     """
     gold_teams = (
-        load.medals.where(F.col("medal") == "gold")
-        .join(load.team_registrations, ["registration_id", "event_id"])
-        .select("team_id").distinct()
+        load.medals_resolved.where((F.col("medal") == "gold") & (F.col("kind") == "team"))
+        .select(F.col("participant_id").alias("team_id")).distinct()
     )
     members = (
         load.memberships.join(gold_teams, "team_id", "left_semi")
@@ -72,8 +71,7 @@ def participant_countries(load: Load) -> DataFrame:
 
 def medal_countries(load: Load) -> DataFrame:
     """Each medal with its team's country, else its athlete's, else NULL."""
-    regs = load.registrations
-    m = load.medals.join(regs, ["registration_id", "event_id"])
+    m = load.medals_resolved
     countries = participant_countries(load)
     return (
         m.join(countries, "participant_id", "left")
@@ -108,8 +106,7 @@ def events_by_discipline(sport_events_df: DataFrame, discipline: str = DEFAULT_D
 
 def athlete_medal_tally(load: Load) -> DataFrame:
     """Medals per athlete through individual registrations, by colour."""
-    ind = load.individual_registrations
-    won = load.medals.join(ind, ["registration_id", "event_id"])
+    won = load.medals_resolved.where(F.col("kind") == "athlete").withColumnRenamed("participant_id", "athlete_id")
     tally = won.groupBy("athlete_id").agg(*medal_counts_agg())
     return tally.join(load.athletes.select("athlete_id", "country"), "athlete_id", "left").select(
         "athlete_id", "country", "gold", "silver", "bronze", "total")
@@ -122,7 +119,7 @@ def top_medallists(load: Load, k: int = 10) -> DataFrame:
 
 
 def team_medal_tally(load: Load) -> DataFrame:
-    won = load.medals.join(load.team_registrations, ["registration_id", "event_id"])
+    won = load.medals_resolved.where(F.col("kind") == "team").withColumnRenamed("participant_id", "team_id")
     tally = won.groupBy("team_id").agg(*medal_counts_agg())
     sizes = load.memberships.groupBy("team_id").agg(F.count(F.lit(1)).alias("n_members"))
     return (

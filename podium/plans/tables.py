@@ -185,11 +185,19 @@ def subtype_of(kind_col="kind"):
     return F.when(k == "athlete", "individual").when(k == "team", "team").otherwise("unknown")
 
 
-def medals(result_sheet: DataFrame, registrations: DataFrame) -> DataFrame:
-    """The first result cell per (event, colour) wins; it resolves to the pair's registration."""
+def resolved_medals(result_sheet: DataFrame, registrations: DataFrame) -> DataFrame:
+    """The first result cell per (event, colour) wins; it resolves to the pair's registration.
+
+    Output: event_id, medal, registration_id, participant_id, kind.
+    """
     winners = first_per_key(medal_cells(result_sheet), ["event_id", "medal"], keep=["participant_id"])
-    return winners.join(registrations.select("participant_id", "event_id", "registration_id"),
-                        ["participant_id", "event_id"]).select("event_id", "medal", "registration_id")
+    return winners.join(registrations.select("participant_id", "event_id", "registration_id", "kind"),
+                        ["participant_id", "event_id"]).select(
+        "event_id", "medal", "registration_id", "participant_id", "kind")
+
+
+def medals(result_sheet: DataFrame, registrations: DataFrame) -> DataFrame:
+    return resolved_medals(result_sheet, registrations).select("event_id", "medal", "registration_id")
 
 
 class Load:
@@ -259,8 +267,13 @@ class Load:
             "registration_id", "event_id", F.col("participant_id").alias("team_id"))
 
     @cached_property
+    def medals_resolved(self) -> DataFrame:
+        """Medals with the participant and kind of their registration."""
+        return resolved_medals(self.sheets.result, self.all_registrations)
+
+    @property
     def medals(self) -> DataFrame:
-        return medals(self.sheets.result, self.all_registrations)
+        return self.medals_resolved.select("event_id", "medal", "registration_id")
 
     def tables(self) -> dict:
         """The nine published tables by name."""
@@ -289,5 +302,10 @@ class TableSet:
         for name, df in self._t.items():
             setattr(self, name, df)
 
+    @property
+    def medals_resolved(self) -> DataFrame:
+        return self.medals.join(self.registrations.select("registration_id", "event_id", "participant_id", "kind"),
+                                ["registration_id", "event_id"])
+
     def tables(self) -> dict:
         return dict(self._t)
