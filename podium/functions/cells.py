@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from podium.model import DEFAULT_BOUNDS, NULL_TOKENS, Bounds
 
-_INT_PATTERN = r"^-?[0-9]+$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# \z anchors at the very end: "$" would also accept a trailing line break.
+_INT_PATTERN = r"^ *(-?[0-9]+) *\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(c) -> Column:
@@ -32,17 +33,20 @@ def clean(c, tokens=NULL_TOKENS) -> Column:
 
 
 def parse_int(c) -> Column:
-    """Parse an integer cell: optional minus and digits after trimming spaces.
+    """Parse an integer cell: optional minus and digits, surrounding spaces allowed.
 
     Leading zeros are ignored; values that do not fit 64 bits, decimals and
-    stray characters give NULL. Apply to cleaned cells.
+    stray characters give NULL. No missing-value token looks like an
+    integer, so raw and cleaned cells parse alike.
     """
-    t = F.trim(_col(c))
-    return F.when(t.rlike(_INT_PATTERN), t.try_cast("bigint"))
+    return F.regexp_extract(_col(c), _INT_PATTERN, 1).try_cast("bigint")
 
 
 def parse_date(c) -> Column:
-    """Parse YYYY-MM-DD, optionally followed by ' HH:MM:SS', as a real calendar date."""
+    """Parse YYYY-MM-DD, optionally followed by ' HH:MM:SS', as a real calendar date.
+
+    No missing-value token looks like a date, so raw and cleaned cells parse alike.
+    """
     c = _col(c)
     return F.when(c.rlike(_DATE_PATTERN), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
 

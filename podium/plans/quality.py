@@ -55,15 +55,15 @@ def check_domain(sheets: Sheets) -> DataFrame:
 
 
 def check_range(athlete_sheet: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
-    return I.check_range(athlete_sheet, "numSp", parse_int(clean("numSp")), bounds.athlete_lo, bounds.athlete_hi) \
-        .unionByName(I.check_range(athlete_sheet, "numEq", parse_int(clean("numEq")), bounds.team_lo, bounds.team_hi))
+    return I.check_range(athlete_sheet, "numSp", parse_int("numSp"), bounds.athlete_lo, bounds.athlete_hi) \
+        .unionByName(I.check_range(athlete_sheet, "numEq", parse_int("numEq"), bounds.team_lo, bounds.team_hi))
 
 
 def check_event_size(event_sheet: DataFrame) -> DataFrame:
     """Declared size against form, under the effective and the strict rule."""
     size_text = clean("nbSportifsEp")
     rows = event_sheet.select(
-        "source_file", "row_no", parse_int(clean("numEp")).alias("event_id"),
+        "source_file", "row_no", parse_int("numEp").alias("event_id"),
         F.col("formeEp").alias("form"), size_text.alias("size_text"),
         parse_int(size_text).alias("team_size"),
     ).where(F.col("size_text").isNull() | F.col("team_size").isNotNull())
@@ -82,10 +82,10 @@ def check_event_size(event_sheet: DataFrame) -> DataFrame:
 
 
 def check_unique(sheets: Sheets) -> DataFrame:
-    ev = sheets.event.select("source_file", "row_no", parse_int(clean("numEp")).alias("k1")).where(
+    ev = sheets.event.select("source_file", "row_no", parse_int("numEp").alias("k1")).where(
         F.col("k1").isNotNull())
-    at = sheets.athlete.select("source_file", "row_no", parse_int(clean("numSp")).alias("k1"),
-                               parse_int(clean("numEq")).alias("k2")).where(
+    at = sheets.athlete.select("source_file", "row_no", parse_int("numSp").alias("k1"),
+                               parse_int("numEq").alias("k2")).where(
         F.col("k1").isNotNull() & F.col("k2").isNotNull())
     cols = ["sheet_table", "source_file", "row_no", "first_source_file", "first_row_no"]
     return I.later_duplicates(ev, ["k1"]).withColumn("sheet_table", F.lit("event_sheet")).select(*cols) \

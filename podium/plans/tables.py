@@ -25,14 +25,14 @@ def parsed_athlete_rows(sheet: DataFrame) -> DataFrame:
     """Athlete sheet with missing cells as NULL and ids and dates parsed."""
     return sheet.select(
         "source_file", "row_no",
-        parse_int(clean("numSp")).alias("athlete_id"),
+        parse_int("numSp").alias("athlete_id"),
         clean("nomSp").alias("last_name"),
         clean("prenomSp").alias("first_name"),
         clean("pays").alias("country"),
         clean("categorieSp").alias("category"),
         clean("dateNaisSp").alias("birth_text"),
-        parse_date(clean("dateNaisSp")).alias("birth_date"),
-        parse_int(clean("numEq")).alias("team_id"),
+        parse_date("dateNaisSp").alias("birth_date"),
+        parse_int("numEq").alias("team_id"),
     )
 
 
@@ -40,15 +40,15 @@ def parsed_event_rows(sheet: DataFrame) -> DataFrame:
     """Event sheet with missing cells as NULL and id, size and date parsed."""
     return sheet.select(
         "source_file", "row_no",
-        parse_int(clean("numEp")).alias("event_id"),
+        parse_int("numEp").alias("event_id"),
         clean("nomEp").alias("event_name"),
         clean("formeEp").alias("form"),
         clean("nomDi").alias("discipline"),
         clean("categorieEp").alias("category"),
         clean("nbSportifsEp").alias("size_text"),
-        parse_int(clean("nbSportifsEp")).alias("team_size"),
+        parse_int("nbSportifsEp").alias("team_size"),
         clean("dateEp").alias("date_text"),
-        parse_date(clean("dateEp")).alias("event_date"),
+        parse_date("dateEp").alias("event_date"),
     )
 
 
@@ -80,8 +80,8 @@ def entry_rows(sheet: DataFrame) -> DataFrame:
     """Entry rows whose participant and event cells both parse as integers."""
     return sheet.select(
         "source_file", "row_no",
-        parse_int(clean("numIn")).alias("participant_id"),
-        parse_int(clean("numEp")).alias("event_id"),
+        parse_int("numIn").alias("participant_id"),
+        parse_int("numEp").alias("event_id"),
     ).where(F.col("participant_id").isNotNull() & F.col("event_id").isNotNull())
 
 
@@ -92,10 +92,10 @@ def medal_cells(sheet: DataFrame) -> DataFrame:
         for i, m in enumerate(MEDALS)
     ])
     return (
-        sheet.select("source_file", "row_no", parse_int(clean("numEp")).alias("event_id"),
+        sheet.select("source_file", "row_no", parse_int("numEp").alias("event_id"),
                      F.inline(cells))
         .select("source_file", "row_no", "medal", "medal_ord", "event_id",
-                parse_int(clean("cell")).alias("participant_id"))
+                parse_int("cell").alias("participant_id"))
         .where(F.col("event_id").isNotNull() & F.col("participant_id").isNotNull())
     )
 
