@@ -11,7 +11,7 @@ from tests.compare import assert_same, duck
 NAMES = available()
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_reference_sql(spark, data_root, name, scale):
     data_dir = os.path.join(data_root, scale)
