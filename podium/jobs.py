@@ -197,7 +197,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.check_foreign_keys(_load(spark, data_dir).tables(), FOREIGN_KEYS)
+    """Orphan counts per foreign key; registrations are computed once for all eleven checks."""
+    return I.check_foreign_keys(L.prepared_load(spark, Sheets.read(spark, data_dir)).tables(), FOREIGN_KEYS)
 
 
 def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
