@@ -16,6 +16,7 @@ from podium.model import DEFAULT_AS_OF, DEFAULT_DISCIPLINE, FOREIGN_KEYS
 from podium.operators import integrity as I
 from podium.plans import analytics as A
 from podium.plans import deliveries as D
+from podium.plans import identity as ID
 from podium.plans import incremental as INC
 from podium.plans import keyapply as KA
 from podium.plans import keylog as K
@@ -383,6 +384,18 @@ def duplicate_person_candidates(spark: SparkSession, data_dir: str) -> DataFrame
     return D.duplicate_person_candidates(_load(spark, data_dir).athletes)
 
 
+def athlete_identity_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athlete ids that the learned identity model links to another id, with their person.
+
+    The model is learned from the athlete sheet itself (see
+    ``podium.plans.identity``); the keyed sheet rows are checkpointed once
+    because learning and linking both read them.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = ID.identity_rows(Sheets.read(spark, data_dir).athlete).checkpoint(eager=True)
+    return ID.link(rows, ID.learn(rows))
+
+
 # ------------------------------------------------------------- incremental loads
 
 
