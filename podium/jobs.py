@@ -396,6 +396,14 @@ def athlete_identity_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return ID.link(rows, ID.learn(rows))
 
 
+def athlete_identity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model behind ``athlete_identity_match``: per field and agreement level,
+    how often true matches and random pairs agree, the resulting weight, and the cut."""
+    ensure_checkpoint_dir(spark)
+    rows = ID.identity_rows(Sheets.read(spark, data_dir).athlete).checkpoint(eager=True)
+    return ID.learn(rows).table(spark)
+
+
 # ------------------------------------------------------------- incremental loads
 
 

@@ -201,10 +201,17 @@ class IdentityModel:
                 if not any(q != p and all(_covers(a, b) for a, b in zip(q, p)) for q in accepted)]
 
     def table(self, spark) -> DataFrame:
-        """The learned weights as a small table (field, level, m, u, weight)."""
-        rows = [(f, lvl, float(self.m[f][lvl]), float(self.u[f][lvl]), float(self.weights[f][lvl]))
+        """The learned model as a small table, one row per field and level.
+
+        Columns: field, level, m, u, weight, and the match cut (``threshold``)
+        and estimated number of matching id pairs (``expected_matches``),
+        equal on every row. A missing field always weighs 0 and has no row.
+        """
+        rows = [(f, lvl, float(self.m[f][lvl]), float(self.u[f][lvl]), float(self.weights[f][lvl]),
+                 float(self.threshold), float(self.expected_matches))
                 for f, top in FIELDS for lvl in range(top + 1)]
-        return spark.createDataFrame(rows, "field string, level int, m double, u double, weight double")
+        return spark.createDataFrame(rows, "field string, level int, m double, u double, weight double, "
+                                           "threshold double, expected_matches double")
 
 
 def _variant_levels(rows: DataFrame) -> DataFrame:

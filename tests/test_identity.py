@@ -151,3 +151,15 @@ def test_identity_match_columns(spark, data_root):
     df = jobs.athlete_identity_match(spark, os.path.join(data_root, "sf0.001"))
     assert [f.name for f in df.schema.fields] == ["athlete_id", "person_id", "person_ids"]
     assert df.where(F.col("person_ids") < 2).count() == 0
+
+
+def test_identity_weights(spark, data_root):
+    df = jobs.athlete_identity_weights(spark, os.path.join(data_root, "sf0.01"))
+    got = {(r["field"], r["level"]): r for r in df.collect()}
+    assert set(got) == {(f, lvl) for f, top in ID.FIELDS for lvl in range(top + 1)}
+    for f, top in ID.FIELDS:
+        assert abs(sum(got[(f, lvl)]["m"] for lvl in range(top + 1)) - 1) < 1e-9
+        assert abs(sum(got[(f, lvl)]["u"] for lvl in range(top + 1)) - 1) < 1e-6
+        weights = [got[(f, lvl)]["weight"] for lvl in range(top + 1)]
+        assert weights[0] <= 0 <= weights[1] and weights == sorted(weights)
+    assert len({r["threshold"] for r in got.values()}) == 1 and got[("last", 0)]["threshold"] > 0
