@@ -108,9 +108,12 @@ class IncrementalStore:
 
     # -- stored tables
 
-    def table(self, name: str, n_committed: int | None = None) -> DataFrame | None:
-        """Rows of ``name`` from the first ``n_committed`` committed workbooks."""
-        commits = self._commits()
+    def table(self, name: str, n_committed: int | None = None, commits=None) -> DataFrame | None:
+        """Rows of ``name`` from the first ``n_committed`` committed workbooks.
+
+        ``commits`` is the commit log if already read (see ``_commits``).
+        """
+        commits = self._commits() if commits is None else commits
         n = len(commits) if n_committed is None else n_committed
         path = f"{self.root}/tables/{name}"
         if n == 0 or not store.exists(self.spark, path):
@@ -122,11 +125,11 @@ class IncrementalStore:
         return df.join(visible, ["attempt", "wb_seq"], "left_semi").drop("attempt", "wb_seq")
 
     def tables(self) -> TableSet:
-        n = len(self.committed())
-        return TableSet({name: self.table(name, n) for name in PUBLISHED_TABLES})
+        commits = self._commits()
+        return TableSet({name: self.table(name, len(commits), commits) for name in PUBLISHED_TABLES})
 
-    def _stored_or_empty(self, name: str, like: DataFrame, seq: int) -> DataFrame:
-        df = self.table(name, seq)
+    def _stored_or_empty(self, name: str, like: DataFrame, seq: int, commits) -> DataFrame:
+        df = self.table(name, seq, commits)
         return df if df is not None else like.limit(0)
 
     # -- appending workbooks
@@ -143,7 +146,7 @@ class IncrementalStore:
         attempt = "t" + uuid.uuid4().hex
         ranks = self.spark.createDataFrame(
             [(f, first_seq + i) for i, f in enumerate(files)], "source_file string, wb_seq int")
-        new = self._new_rows(sheets, ranks, first_seq)
+        new = self._new_rows(sheets, ranks, first_seq, self._commits())
         for name in PUBLISHED_TABLES:
             if only is not None and name not in only:
                 continue
@@ -155,14 +158,17 @@ class IncrementalStore:
         for i, source_file in enumerate(files):
             store.write_marker(self.spark, self._commit_path(first_seq + i), f"{source_file}\n{attempt}")
 
-    def _new_rows(self, sheets: Sheets, ranks: DataFrame, seq: int) -> dict:
-        """New rows of every table for the workbooks in ``ranks``, each with its ``wb_seq``."""
+    def _new_rows(self, sheets: Sheets, ranks: DataFrame, seq: int, commits) -> dict:
+        """New rows of every table for the workbooks in ``ranks``, each with its ``wb_seq``.
+
+        Stored rows are those of the first ``seq`` entries of the commit log ``commits``.
+        """
         order = ["wb_seq", "row_no"]
         athlete = parsed_athlete_rows(sheets.athlete).join(ranks, "source_file")
         event = parsed_event_rows(sheets.event).join(ranks, "source_file")
 
         def fresh(name, built):
-            stored = self._stored_or_empty(name, built.drop("wb_seq"), seq)
+            stored = self._stored_or_empty(name, built.drop("wb_seq"), seq, commits)
             return built.join(stored.select(*TABLE_KEYS[name]), TABLE_KEYS[name], "left_anti")
 
         new = {}
@@ -197,7 +203,7 @@ class IncrementalStore:
                                   "medal_ord")
         like_regs = self.spark.createDataFrame(
             [], "registration_id long, event_id long, participant_id long, kind string")
-        stored_regs = self._stored_or_empty("registrations", like_regs, seq)
+        stored_regs = self._stored_or_empty("registrations", like_regs, seq, commits)
         start = stored_regs.agg(F.coalesce(F.max("registration_id"), F.lit(0))).first()[0] + 1
         pairs = first_per_key(entries.unionByName(medallists), ["participant_id", "event_id"], order=reg_order)
         pairs = pairs.join(stored_regs.select("participant_id", "event_id"), ["participant_id", "event_id"],
