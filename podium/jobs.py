@@ -106,11 +106,11 @@ def medal_countries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.medal_counts(A.medal_countries(_load(spark, data_dir)))
+    return A.medal_counts(A.medal_winner_countries(_load(spark, data_dir)))
 
 
 def medal_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.medal_table(A.medal_counts(A.medal_countries(_load(spark, data_dir))))
+    return A.medal_table(A.medal_counts(A.medal_winner_countries(_load(spark, data_dir))))
 
 
 def medal_table_report(spark: SparkSession, data_dir: str) -> DataFrame:

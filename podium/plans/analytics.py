@@ -7,10 +7,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.functions.cells import age_days, age_years
+from podium.functions.cells import age_days, age_years, participant_kind
 from podium.model import DEFAULT_AS_OF, DEFAULT_DISCIPLINE, FORM_PAIR, FORM_TEAM
 from podium.operators.ordering import rank_groups, top_with_ties
-from podium.plans.tables import Load
+from podium.plans.tables import Load, medal_winners
 
 def medal_counts_agg():
     """Fresh count expressions (gold, silver, bronze, total) for one aggregate."""
@@ -80,6 +80,25 @@ def medal_countries(load: Load) -> DataFrame:
     )
 
 
+def medal_winner_countries(load: Load) -> DataFrame:
+    """(medal, event_id, country) of every awarded medal, for counting by country.
+
+    Same medals and countries as :func:`medal_countries` without numbering
+    registrations: the winning cell already names the participant, every
+    medallist is registered, and a registration's kind follows from the
+    participant id. The entry sheet, the largest input, is not read.
+    """
+    kind = participant_kind("participant_id", load.bounds)
+    return medal_winners(load.sheets.result).join(participant_countries(load), "participant_id", "left").select(
+        "medal", "event_id", F.when(kind.isin("team", "athlete"), F.col("country")).alias("country"))
+
+
+def counted_medals(load) -> DataFrame:
+    """(medal, event_id, country) per medal: from the sheets when the tables are
+    built from them, else from the stored medals and registrations."""
+    return medal_winner_countries(load) if isinstance(load, Load) else medal_countries(load)
+
+
 def medal_counts(medal_countries_df: DataFrame) -> DataFrame:
     return medal_countries_df.groupBy("country").agg(*medal_counts_agg())
 
@@ -153,7 +172,7 @@ def country_participation(load: Load, medal_countries_df: DataFrame | None = Non
 
 def discipline_medal_table(load: Load) -> DataFrame:
     """Medals by (discipline, country), per discipline and overall, via ROLLUP."""
-    mc = medal_countries(load)
+    mc = counted_medals(load)
     withd = mc.join(load.sport_events.select("event_id", "discipline"), "event_id", "left")
     rolled = withd.rollup("discipline", "country").agg(
         *medal_counts_agg(), F.grouping_id().alias("_gid"))
@@ -162,7 +181,7 @@ def discipline_medal_table(load: Load) -> DataFrame:
 
 
 def medal_table_by_category(load: Load) -> DataFrame:
-    mc = medal_countries(load).join(load.sport_events.select("event_id", "category"), "event_id")
+    mc = counted_medals(load).join(load.sport_events.select("event_id", "category"), "event_id")
     counts = mc.groupBy("category", "country").agg(*medal_counts_agg())
     return rank_groups(counts, medal_order(), partition=["category"]).select(
         "category", "country", "gold", "silver", "bronze", "total", "rank")

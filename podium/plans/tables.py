@@ -185,12 +185,18 @@ def subtype_of(kind_col="kind"):
     return F.when(k == "athlete", "individual").when(k == "team", "team").otherwise("unknown")
 
 
+def medal_winners(result_sheet: DataFrame) -> DataFrame:
+    """The first usable result cell per (event, colour): event_id, medal, participant_id."""
+    return first_per_key(medal_cells(result_sheet), ["event_id", "medal"], keep=["participant_id"]).select(
+        "event_id", "medal", "participant_id")
+
+
 def resolved_medals(result_sheet: DataFrame, registrations: DataFrame) -> DataFrame:
     """The first result cell per (event, colour) wins; it resolves to the pair's registration.
 
     Output: event_id, medal, registration_id, participant_id, kind.
     """
-    winners = first_per_key(medal_cells(result_sheet), ["event_id", "medal"], keep=["participant_id"])
+    winners = medal_winners(result_sheet)
     return winners.join(registrations.select("participant_id", "event_id", "registration_id", "kind"),
                         ["participant_id", "event_id"]).select(
         "event_id", "medal", "registration_id", "participant_id", "kind")
