@@ -42,7 +42,7 @@ def gold_team_avg_age(load: Load, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
     exact integer arithmetic: round(100 * S / (n * 365.25)) = round(400 S / 1461 n).
     """
     gold_teams = (
-        load.medals_resolved.where((F.col("medal") == "gold") & (F.col("kind") == "team"))
+        awarded_medals(load).where((F.col("medal") == "gold") & (F.col("kind") == "team"))
         .select(F.col("participant_id").alias("team_id")).distinct()
     )
     members = (
@@ -80,23 +80,25 @@ def medal_countries(load: Load) -> DataFrame:
     )
 
 
-def medal_winner_countries(load: Load) -> DataFrame:
-    """(medal, event_id, country) of every awarded medal, for counting by country.
+def awarded_medals(load) -> DataFrame:
+    """(event_id, medal, participant_id, kind) of every awarded medal.
 
-    Same medals and countries as :func:`medal_countries` without numbering
-    registrations: the winning cell already names the participant, every
-    medallist is registered, and a registration's kind follows from the
-    participant id. The entry sheet, the largest input, is not read.
+    Tables built from sheets take the winning result cells directly: every
+    medallist is registered and a registration's kind follows from the
+    participant id, so registrations need not be numbered, and the entry
+    sheet, the largest input, is not read. Stored tables use their medals.
     """
-    kind = participant_kind("participant_id", load.bounds)
-    return medal_winners(load.sheets.result).join(participant_countries(load), "participant_id", "left").select(
-        "medal", "event_id", F.when(kind.isin("team", "athlete"), F.col("country")).alias("country"))
+    if isinstance(load, Load):
+        return medal_winners(load.sheets.result).select(
+            "event_id", "medal", "participant_id", participant_kind("participant_id", load.bounds).alias("kind"))
+    return load.medals_resolved.select("event_id", "medal", "participant_id", "kind")
 
 
-def counted_medals(load) -> DataFrame:
-    """(medal, event_id, country) per medal: from the sheets when the tables are
-    built from them, else from the stored medals and registrations."""
-    return medal_winner_countries(load) if isinstance(load, Load) else medal_countries(load)
+def medal_winner_countries(load) -> DataFrame:
+    """(medal, event_id, country) of every awarded medal, for counting by country:
+    the medals and countries of :func:`medal_countries` without registration ids."""
+    return awarded_medals(load).join(participant_countries(load), "participant_id", "left").select(
+        "medal", "event_id", F.when(F.col("kind").isin("team", "athlete"), F.col("country")).alias("country"))
 
 
 def medal_counts(medal_countries_df: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ def events_by_discipline(sport_events_df: DataFrame, discipline: str = DEFAULT_D
 
 def athlete_medal_tally(load: Load) -> DataFrame:
     """Medals per athlete through individual registrations, by colour."""
-    won = load.medals_resolved.where(F.col("kind") == "athlete").withColumnRenamed("participant_id", "athlete_id")
+    won = awarded_medals(load).where(F.col("kind") == "athlete").withColumnRenamed("participant_id", "athlete_id")
     tally = won.groupBy("athlete_id").agg(*medal_counts_agg())
     return tally.join(load.athletes.select("athlete_id", "country"), "athlete_id", "left").select(
         "athlete_id", "country", "gold", "silver", "bronze", "total")
@@ -138,7 +140,7 @@ def top_medallists(load: Load, k: int = 10) -> DataFrame:
 
 
 def team_medal_tally(load: Load) -> DataFrame:
-    won = load.medals_resolved.where(F.col("kind") == "team").withColumnRenamed("participant_id", "team_id")
+    won = awarded_medals(load).where(F.col("kind") == "team").withColumnRenamed("participant_id", "team_id")
     tally = won.groupBy("team_id").agg(*medal_counts_agg())
     sizes = load.memberships.groupBy("team_id").agg(F.count(F.lit(1)).alias("n_members"))
     return (
@@ -172,7 +174,7 @@ def country_participation(load: Load, medal_countries_df: DataFrame | None = Non
 
 def discipline_medal_table(load: Load) -> DataFrame:
     """Medals by (discipline, country), per discipline and overall, via ROLLUP."""
-    mc = counted_medals(load)
+    mc = medal_winner_countries(load)
     withd = mc.join(load.sport_events.select("event_id", "discipline"), "event_id", "left")
     rolled = withd.rollup("discipline", "country").agg(
         *medal_counts_agg(), F.grouping_id().alias("_gid"))
@@ -181,7 +183,7 @@ def discipline_medal_table(load: Load) -> DataFrame:
 
 
 def medal_table_by_category(load: Load) -> DataFrame:
-    mc = counted_medals(load).join(load.sport_events.select("event_id", "category"), "event_id")
+    mc = medal_winner_countries(load).join(load.sport_events.select("event_id", "category"), "event_id")
     counts = mc.groupBy("category", "country").agg(*medal_counts_agg())
     return rank_groups(counts, medal_order(), partition=["category"]).select(
         "category", "country", "gold", "silver", "bronze", "total", "rank")
