@@ -4,8 +4,9 @@ Every distinct shingle set gets one MinHash signature per tree of the forest.
 Within a tree the sets are sorted by signature, so the sets that share the
 longest signature prefix with one another stand next to each other: in a crowded
 region neighbours agree on many hashes, in a sparse one on few, and no fixed
-bucket depth has to be chosen. Neighbours are candidates; each is confirmed on
-the full shingle sets.
+bucket depth has to be chosen. Neighbours are candidates. Those whose signatures
+agree far too seldom are dropped; the others are confirmed on the full shingle
+sets.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ TREES = 20
 DEPTH = 6
 NEIGHBOURS = 3
 MIN_PREFIX = 1
+#: Standard errors that a pair's estimated similarity may lie below the wanted one.
+MARGIN = 5.0
 
 
 def _seeds(trees: int, depth: int) -> np.ndarray:
@@ -37,7 +40,7 @@ def _describe(parts: Iterator[pa.RecordBatch], trees: int, depth: int) -> Iterat
     seeds = _seeds(trees, depth)
     for part in batches(parts):
         words = split_words(part.column("text").to_pylist())
-        n, f, g, signatures = [], [], [], []
+        n, f, g, signatures, briefs = [], [], [], [], []
         for i in range(part.num_rows):
             found = shingle_set(words.hashes[words.bounds[i]:words.bounds[i + 1]])
             n.append(len(found))
@@ -48,10 +51,12 @@ def _describe(parts: Iterator[pa.RecordBatch], trees: int, depth: int) -> Iterat
                 hashed = (found[k:k + 4096, None] * seeds) >> np.uint64(32)
                 low = np.minimum(low, hashed.min(axis=0).astype(np.uint32))
             signatures.append(low.astype(">u4").tobytes() if len(found) else None)
+            briefs.append(low.astype(np.uint8).tobytes() if len(found) else None)
         yield pa.RecordBatch.from_arrays([
             part.column("doc_id").cast(pa.int64()), pa.array(n, pa.int64()),
             pa.array(np.array(f, np.uint64).view(np.int64)), pa.array(np.array(g, np.uint64).view(np.int64)),
-            pa.array(signatures, pa.binary())], names=["doc_id", "n_shingles", "f", "g", "signature"])
+            pa.array(signatures, pa.binary()), pa.array(briefs, pa.binary())],
+            names=["doc_id", "n_shingles", "f", "g", "signature", "brief"])
 
 
 def _neighbours(parts: Iterator[pa.RecordBatch], width: int, prefix: int) -> Iterator[pa.RecordBatch]:
@@ -60,7 +65,7 @@ def _neighbours(parts: Iterator[pa.RecordBatch], width: int, prefix: int) -> Ite
     ``edge`` marks the first and last rows of a partition, whose neighbours may
     stand in the next one; they come out as pairs of an id with itself.
     """
-    names = ["u", "v", "shared", "tree", "place"]
+    names = ["u", "v", "tree", "place"]
     kept: list[tuple] = []
     first: list[tuple] = []
     for part in parts:
@@ -69,29 +74,28 @@ def _neighbours(parts: Iterator[pa.RecordBatch], width: int, prefix: int) -> Ite
         found = _pairs(kept + rows, width, prefix, len(kept))
         kept = (kept + rows)[-width:]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            zip(*found) if found else [[]] * 3, (pa.int64(), pa.int64(), pa.int32()))]
+            zip(*found) if found else [[]] * 2, (pa.int64(), pa.int64()))]
             + [pa.nulls(len(found), pa.int32()), pa.nulls(len(found), pa.binary())], names=names)
     edge = list(dict.fromkeys(first + kept))
     yield pa.RecordBatch.from_arrays([
         pa.array([r[2] for r in edge], pa.int64()), pa.array([r[2] for r in edge], pa.int64()),
-        pa.nulls(len(edge), pa.int32()), pa.array([r[0] for r in edge], pa.int32()),
+        pa.array([r[0] for r in edge], pa.int32()),
         pa.array([r[1] for r in edge], pa.binary())], names=names)
 
 
-def _pairs(rows: list[tuple], width: int, prefix: int, start: int = 0) -> list[tuple[int, int, int]]:
+def _pairs(rows: list[tuple], width: int, prefix: int, start: int = 0) -> list[tuple[int, int]]:
     found = []
     for i in range(max(start, 1), len(rows)):
         tree, place, node = rows[i]
         for other_tree, other, mate in rows[max(0, i - width):i]:
             if tree == other_tree and place[:4 * prefix] == other[:4 * prefix] and node != mate:
-                shared = next((k for k in range(0, len(place), 4) if place[k:k + 4] != other[k:k + 4]), len(place)) // 4
-                found.append((max(node, mate), min(node, mate), shared))
+                found.append((max(node, mate), min(node, mate)))
     return found
 
 
 def forest_candidates(signatures: DataFrame, trees: int = TREES, depth: int = DEPTH, width: int = NEIGHBOURS,
                       prefix: int = MIN_PREFIX) -> DataFrame:
-    """Candidate pairs (u > v, votes): neighbours in any sorted order of (id, signature).
+    """Candidate pairs (u > v): neighbours in any sorted order of (id, signature).
 
     The orders are range-partitioned by tree and signature, so equal signatures
     spread over partitions; neighbours across a partition border are paired from
@@ -102,12 +106,32 @@ def forest_candidates(signatures: DataFrame, trees: int = TREES, depth: int = DE
         F.expr(f"substring(signature, {1 + k * per}, {per})") for k in range(trees)])).alias("tree", "place"))
     ordered = rows.repartitionByRange("tree", "place", "id").sortWithinPartitions("tree", "place", "id")
     found = ordered.mapInArrow(partial(_neighbours, width=width, prefix=prefix),
-                               "u long, v long, shared int, tree int, place binary").checkpoint()
+                               "u long, v long, tree int, place binary").checkpoint()
     border = found.where("tree is not null").select("tree", "place", F.col("u").alias("id"))
     across = border.repartition("tree").sortWithinPartitions("tree", "place", "id").mapInArrow(
-        partial(_neighbours, width=width, prefix=prefix), "u long, v long, shared int, tree int, place binary")
-    return (found.union(across).where("tree is null").groupBy("u", "v")
-            .agg(F.sum("shared").cast("long").alias("votes")))
+        partial(_neighbours, width=width, prefix=prefix), "u long, v long, tree int, place binary")
+    return found.union(across).where("tree is null").select("u", "v").distinct()
+
+
+def _likely(parts: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Pairs whose signatures agree in at least ``least`` of their hashes, with that share."""
+    for part in batches(parts, 4096):
+        a, b = (np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint8).reshape(part.num_rows, -1) for c in ("brief_u", "brief_v"))
+        share = (a == b).mean(axis=1)
+        yield pa.RecordBatch.from_arrays([part.column("u"), part.column("v"), pa.array(share)], names=["u", "v", "votes"]).filter(
+            pa.array(share >= least))
+
+
+def likely_pairs(candidates: DataFrame, sets: DataFrame, percent: int, hashes: int) -> DataFrame:
+    """Candidates (u, v) that can be similar enough, as (u, v, votes).
+
+    ``sets`` has (id, brief), one byte of each of the ``hashes`` MinHash values.
+    """
+    wanted = percent / 100
+    least = wanted - MARGIN * (wanted * (1 - wanted) / hashes) ** 0.5
+    for side in ("u", "v"):
+        candidates = candidates.join(sets.select(F.col("id").alias(side), F.col("brief").alias(f"brief_{side}")), side)
+    return candidates.mapInArrow(partial(_likely, least=least), "u long, v long, votes double")
 
 
 def _confirm(parts: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -140,15 +164,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75, trees: int = TREES, dept
     ensure_checkpoint_dir(docs.sparkSession)
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = source.mapInArrow(partial(_describe, trees=trees, depth=depth),
-                                  "doc_id long, n_shingles long, f long, g long, signature binary").checkpoint()
+                                  "doc_id long, n_shingles long, f long, g long, signature binary, brief binary").checkpoint()
     same = ["n_shingles", "f", "g"]
     sets = (described.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
-            .agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature")).checkpoint())
+            .agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature"), F.min("brief").alias("brief")).checkpoint())
     candidates = forest_candidates(sets.select("id", "signature"), trees, depth, width)
+    candidates = likely_pairs(candidates, sets, percent, trees * depth)
     roots = confirmed_components(candidates, source, partial(_confirm, percent=percent))
     groups = (sets.join(roots, sets.id == roots.node, "left")
               .select(*same, F.coalesce("root", "id").alias("component")))
-    return (described.drop("signature").join(groups, same, "left")
+    return (described.drop("signature", "brief").join(groups, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.expr("doc_id <=> component_id")))
 
