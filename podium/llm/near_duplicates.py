@@ -186,6 +186,8 @@ def confirmed_components(candidates: DataFrame, texts: DataFrame, confirm: Calla
     further comparison; all pairs between different components are then compared.
     """
     candidates = candidates.checkpoint()
+    named = candidates.select("u").union(candidates.select("v")).distinct()
+    texts = texts.join(named, texts.doc_id == named.u, "left_semi").groupBy("doc_id").agg(F.max("text").alias("text")).checkpoint()
     best = candidates.groupBy("u").agg(F.max_by("v", F.struct("votes", -F.col("v"))).alias("v"))
     links = _compare(best, texts, confirm).checkpoint()
     roots = components(links)
