@@ -114,7 +114,7 @@ def _score(parts: Iterator[pa.RecordBatch], shared: Broadcast, base: float) -> I
             pa.array(np.concatenate((rows, rare.f1.view(np.int64)))),
             pa.array(np.concatenate((np.zeros(n, np.int32), times.astype(np.int32)))),
             pa.concat_arrays([pa.array(np.diff(w.bounds)), pa.nulls(m, pa.int64())]),
-            pa.concat_arrays([pa.array(np.bincount(owner[common], value, n)), pa.nulls(m, pa.float64())]),
+            pa.concat_arrays([pa.array(np.bincount(owner[common], value, n).astype(float)), pa.nulls(m, pa.float64())]),
             pa.concat_arrays([pa.array(np.bincount(owner[common], minlength=n)), pa.nulls(m, pa.int64())]),
             pa.concat_arrays([pa.array(model.score(*_stream(w))), pa.nulls(m, pa.float64())]),
         ], names=[x.split()[0] for x in _ROWS.split(", ")])
