@@ -72,6 +72,11 @@ def participant_kind(pid, bounds: Bounds = DEFAULT_BOUNDS) -> Column:
     )
 
 
+def utc_date(timestamp) -> Column:
+    """The calendar day of a timestamp in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(timestamp)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def age_days(birth_date, as_of) -> Column:
     """Whole days from a birth date to the reference date."""
     return F.datediff(F.lit(as_of), _col(birth_date))

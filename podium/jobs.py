@@ -7,6 +7,8 @@ reads only the tables it needs and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,10 @@ from podium.plans import load as L
 from podium.plans import quality as Q
 from podium.plans import rules as R
 from podium.plans import tables as TB
+from podium.plans.reviews import reviewed_pairs
 from podium.session import ensure_checkpoint_dir, scratch_path
 from podium.sources import store
-from podium.sources.sheets import Sheets, read_key_actions, read_workbooks
+from podium.sources.sheets import Sheets, read_identity_reviews, read_key_actions, read_workbooks
 
 
 def _load(spark: SparkSession, data_dir: str) -> TB.Load:
@@ -88,8 +91,8 @@ def medals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- analytics
 
 
-def athlete_ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.athlete_ages(_load(spark, data_dir).athletes, DEFAULT_AS_OF)
+def athlete_ages(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return A.athlete_ages(_load(spark, data_dir).athletes, as_of)
 
 
 def team_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +100,8 @@ def team_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.team_sizes(load.teams, load.memberships)
 
 
-def gold_team_avg_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.gold_team_avg_age(_load(spark, data_dir), DEFAULT_AS_OF)
+def gold_team_avg_age(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return A.gold_team_avg_age(_load(spark, data_dir), as_of)
 
 
 def medal_countries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,6 +217,11 @@ def quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return Q.reason_counts(spark.read.parquet(out_dir))
 
 
+def rejected_row_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected sheet row with all its reasons, to send back to whoever wrote the workbook."""
+    return Q.rejected_rows(Sheets.read(spark, data_dir))
+
+
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.staging_load(Sheets.read(spark, data_dir))
 
@@ -256,7 +264,7 @@ def _flags(spark: SparkSession, data_dir: str):
 
 
 def rule_individual_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.rule_violations(_flags(spark, data_dir)[1], "individual_form")
+    return R.form_violations(_load(spark, data_dir), "individual_form")
 
 
 def rule_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +272,7 @@ def rule_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.rule_violations(_flags(spark, data_dir)[1], "team_form")
+    return R.form_violations(_load(spark, data_dir), "team_form")
 
 
 def rule_pair_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,13 +292,29 @@ def violations_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.violations_by_country(load, R.registration_gate(flags))
 
 
+def athlete_schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Athletes due in several events on one day, through their own entries or their teams'."""
+    return R.schedule_conflicts(_load(spark, data_dir))
+
+
+def athlete_identity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of athlete ids that reviews found to be the same person or different ones."""
+    ensure_checkpoint_dir(spark)
+    return reviewed_pairs(read_identity_reviews(spark, data_dir))
+
+
 # ------------------------------------------------------------- load and publish
 
 
-def load_workbooks(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Full load under the flag policy; one row per published table with its row count."""
+def load_workbooks(spark: SparkSession, data_dir: str, out_root: str | None = None, policy: str = "flag") -> DataFrame:
+    """Full load; one row per published table with its row count.
+
+    ``policy`` says what happens to registrations that break an eligibility
+    rule: flag keeps and reports them, quarantine leaves them out, abort raises
+    and publishes nothing.
+    """
     out_root = out_root or scratch_path(spark, "published")
-    pub = L.load_workbooks(spark, Sheets.read(spark, data_dir), out_root, policy="flag")
+    pub = L.load_workbooks(spark, Sheets.read(spark, data_dir), out_root, policy=policy)
     return I.row_counts(pub.tables.tables()).select(F.col("name").alias("table_name"), "n_rows")
 
 
@@ -407,20 +431,24 @@ def athlete_identity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------- incremental loads
 
 
-def insert_or_ignore(spark: SparkSession, data_dir: str, cutoff: str = "2026-07-01") -> DataFrame:
+def insert_or_ignore(spark: SparkSession, data_dir: str, cutoff: str = "2026-07-01",
+                     skipped_dir: str | None = None) -> DataFrame:
     """Append the athletes of late workbooks to the athletes stored from earlier ones.
 
     Stored: athletes built from workbooks received before ``cutoff``; batch:
-    the athlete rows of every other workbook. Returns the resulting table
-    with ``origin`` (stored or batch).
+    the athlete rows of every other workbook. ``cutoff`` is a day in UTC.
+    Returns the resulting table with ``origin`` (stored or batch). The skipped
+    batch rows, each with the constraint it broke, are written to
+    ``skipped_dir`` (default: a new folder under the checkpoint folder).
     """
     wb = read_workbooks(spark, data_dir)
-    early = wb.where(F.col("received_at") < F.lit(cutoff).cast("timestamp")).select("source_file")
+    early = wb.where(F.col("received_at") < F.lit(f"{cutoff}T00:00:00Z").cast("timestamp")).select("source_file")
     sheet = Sheets.read(spark, data_dir).athlete
     stored = TB.athletes(sheet.join(early, "source_file", "left_semi"))
     cols = ["athlete_id", "last_name", "first_name", "country", "category", "birth_date"]
     batch = TB.parsed_athlete_rows(sheet.join(early, "source_file", "left_anti"))
-    accepted, _skipped = INC.insert_or_ignore(stored, batch, ["athlete_id"], valid=TB.valid_athlete_row())
+    accepted, skipped = INC.insert_or_ignore(stored, batch, ["athlete_id"], TB.athlete_checks())
+    skipped.write.mode("errorifexists").parquet(skipped_dir or scratch_path(spark, "skipped"))
     return stored.select(*cols, F.lit("stored").alias("origin")).unionByName(
         accepted.select(*cols, F.lit("batch").alias("origin")))
 

@@ -52,7 +52,7 @@ def later_duplicates(df: DataFrame, keys, order=("source_file", "row_no")) -> Da
 def orphans(child: DataFrame, child_cols, parent: DataFrame, parent_cols) -> DataFrame:
     """Child rows whose non-NULL key has no parent row."""
     child_cols, parent_cols = list(child_cols), list(parent_cols)
-    p = parent.select(*[F.col(pc).alias(cc) for pc, cc in zip(parent_cols, child_cols)]).distinct()
+    p = parent.select(*[F.col(pc).alias(cc) for pc, cc in zip(parent_cols, child_cols)])
     present = reduce(lambda a, b: a & b, [F.col(cc).isNotNull() for cc in child_cols])
     return child.where(present).join(p, child_cols, "left_anti")
 

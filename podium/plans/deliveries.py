@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.functions.cells import participant_kind
+from podium.functions.cells import participant_kind, utc_date
 from podium.functions.names import name_key
 from podium.model import SHEET_COLUMNS
 from podium.plans.tables import Load, entry_rows
@@ -62,7 +62,7 @@ def approx_event_participants(entry_sheet: DataFrame, rsd: float = 0.01) -> Data
 
 def daily_new_registrations(entry_sheet: DataFrame, workbooks: DataFrame) -> DataFrame:
     """Valid entry rows and first-seen (participant, event) pairs per delivery day (UTC)."""
-    days = workbooks.select("source_file", F.to_date("received_at").alias("day"))
+    days = workbooks.select("source_file", utc_date("received_at").alias("day"))
     rows = entry_rows(entry_sheet).join(days, "source_file")
     per_day = rows.groupBy("day").agg(F.count(F.lit(1)).alias("n_entry_rows"))
     first_day = rows.groupBy("participant_id", "event_id").agg(F.min("day").alias("day"))

@@ -56,26 +56,27 @@ TABLE_KEYS = {
 }
 
 
-def insert_or_ignore(existing: DataFrame, batch: DataFrame, keys, valid=None,
+def insert_or_ignore(existing: DataFrame, batch: DataFrame, keys, checks: dict | None = None,
                      order=("source_file", "row_no")) -> tuple[DataFrame, DataFrame]:
-    """Append ``batch`` to ``existing``; return (accepted new rows, skipped rows with reason).
+    """Append ``batch`` to ``existing``; return (accepted new rows, skipped rows with ``broken``).
 
-    A batch row is skipped when it fails ``valid``, when its key is already
-    stored, or when an earlier valid batch row has the same key. Stored rows
+    A batch row is skipped when it breaks one of the named ``checks`` (the first
+    one is reported), when its key is already stored (``key_stored``), or when
+    an earlier valid batch row has the same key (``key_in_batch``). Stored rows
     are never changed, so inserting the same batch twice adds nothing.
     """
-    keys = list(keys)
-    marked = batch.withColumn("_valid", valid if valid is not None else F.lit(True))
-    ok = marked.where(F.col("_valid"))
-    fresh = ok.join(existing.select(*keys).distinct(), keys, "left_anti")
-    accepted = first_per_key(fresh, keys, order=list(order)).select(*batch.columns)
+    keys, order, columns = list(keys), list(order), batch.columns
+    failed = F.coalesce(*[F.when(~F.coalesce(condition, F.lit(False)), F.lit(name)) for name, condition in (checks or {}).items()],
+                        F.lit(None).cast("string"))
+    marked = batch.withColumn("broken", failed)
     stored_keys = existing.select(*keys).distinct().withColumn("_stored", F.lit(True))
-    won = accepted.select(*keys, *order).withColumn("_won", F.lit(True))
-    j = marked.join(stored_keys, keys, "left").join(won, [*keys, *order], "left")
-    reason = (F.when(~F.col("_valid"), F.lit("check"))
-              .when(F.col("_stored").isNotNull(), F.lit("key_stored"))
-              .when(F.col("_won").isNull(), F.lit("key_in_batch")))
-    skipped = j.select(*batch.columns, reason.alias("broken")).where(F.col("broken").isNotNull())
+    valid = marked.where(F.col("broken").isNull()).drop("broken").join(stored_keys, keys, "left")
+    fresh = valid.where(F.col("_stored").isNull())
+    accepted = first_per_key(fresh.select(*columns), keys, order=order).select(*columns)
+    skipped = (marked.where(F.col("broken").isNotNull()).select(*columns, "broken")
+               .unionByName(valid.where("_stored").select(*columns, F.lit("key_stored").alias("broken")))
+               .unionByName(fresh.join(accepted.select(*keys, *order), [*keys, *order], "left_anti")
+                            .select(*columns, F.lit("key_in_batch").alias("broken"))))
     return accepted, skipped
 
 

@@ -57,7 +57,7 @@ def load_workbooks(spark: SparkSession, sheets: Sheets, out_root: str, policy: s
     before any table is written; abort raises with nothing written.
     """
     load = prepared_load(spark, sheets, bounds)
-    gate = registration_gate(rule_flags(load))
+    gate = registration_gate(rule_flags(load)).checkpoint(eager=True)
     tables = apply_policy(load, gate, policy)
     extra = {"violations": gate, "rejected_rows": rejected_rows(sheets, bounds)}
     if policy == "quarantine":

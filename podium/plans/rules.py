@@ -71,6 +71,30 @@ def rule_violations(flags: DataFrame, rule: str) -> DataFrame:
     return out.drop("n_members", "declared")
 
 
+def form_violations(load: Load, rule: str) -> DataFrame:
+    """Registrations failing one of the two rules that need only the event's form."""
+    kind, form = F.col("kind"), F.col("form")
+    wrong = {"individual_form": (kind == "athlete", form != FORM_INDIVIDUAL), "team_form": (kind == "team", form == FORM_INDIVIDUAL)}
+    who, what = wrong[rule]
+    return load.registrations.where(who).join(load.sport_events.where(what).select("event_id"), "event_id", "left_semi").select(
+        "registration_id", "event_id", "participant_id", F.lit(rule).alias("rule"))
+
+
+def schedule_conflicts(load: Load) -> DataFrame:
+    """Athlete and date with at least two dated events: athlete_id, event_date, n_events, event_ids.
+
+    A team's registration counts for all its members; an event reached in several ways counts once.
+    """
+    regs = load.registrations.select("event_id", "participant_id", "kind")
+    own = regs.where(F.col("kind") == "athlete").select("event_id", F.col("participant_id").alias("athlete_id"))
+    teams = regs.where(F.col("kind") == "team").select("event_id", F.col("participant_id").alias("team_id"))
+    through_team = teams.join(load.memberships, "team_id").select("event_id", "athlete_id")
+    dated = load.sport_events.where(F.col("event_date").isNotNull()).select("event_id", "event_date")
+    events = own.unionByName(through_team).join(dated, "event_id")
+    return events.groupBy("athlete_id", "event_date").agg(F.array_sort(F.collect_set("event_id")).alias("event_ids")).where(
+        F.size("event_ids") > 1).select("athlete_id", "event_date", F.size("event_ids").cast("long").alias("n_events"), "event_ids")
+
+
 def registration_gate(flags: DataFrame) -> DataFrame:
     """The first failing rule of each registration that fails any."""
     first = F.lit(None).cast("string")
@@ -110,7 +134,5 @@ def apply_policy(load: Load, gate: DataFrame, policy: str = "abort") -> dict:
 def violations_by_country(load: Load, gate: DataFrame) -> DataFrame:
     from podium.plans.analytics import participant_countries
 
-    kinds = load.registrations.select("registration_id", "kind")
-    g = gate.join(kinds, "registration_id")
-    c = g.join(participant_countries(load), "participant_id", "left")
+    c = gate.join(participant_countries(load), "participant_id", "left")
     return c.groupBy("country", "rule").agg(F.count(F.lit(1)).alias("n_registrations"))

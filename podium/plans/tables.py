@@ -6,7 +6,8 @@ only the tables it needs and Catalyst sees one plan.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,15 +53,17 @@ def parsed_event_rows(sheet: DataFrame) -> DataFrame:
     )
 
 
+def athlete_checks(bounds: Bounds = DEFAULT_BOUNDS) -> dict:
+    """The constraints of the athletes table by name; a condition that is NULL is broken."""
+    required = ("athlete_id", "last_name", "first_name", "country", "category", "birth_date")
+    return {f"{c}_required": F.col(c).isNotNull() for c in required} | {
+        "athlete_id_range": F.col("athlete_id").between(bounds.athlete_lo, bounds.athlete_hi),
+        "category_domain": F.col("category").isin(list(ATHLETE_CATEGORIES)),
+    }
+
+
 def valid_athlete_row(bounds: Bounds = DEFAULT_BOUNDS):
-    return (
-        F.col("athlete_id").between(bounds.athlete_lo, bounds.athlete_hi)
-        & F.col("last_name").isNotNull()
-        & F.col("first_name").isNotNull()
-        & F.col("country").isNotNull()
-        & F.col("category").isin(list(ATHLETE_CATEGORIES))
-        & F.col("birth_date").isNotNull()
-    )
+    return reduce(and_, athlete_checks(bounds).values())
 
 
 def valid_event_row():

@@ -6,8 +6,21 @@ import os
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-
-from podium.model import KEY_ACTIONS_SCHEMA, WORKBOOKS_SCHEMA, sheet_schema
+from pyspark.sql import functions as F
+
+from podium.model import (
+    ATHLETE_SHEET,
+    ENTRY_SHEET,
+    EVENT_SHEET,
+    KEY_ACTIONS_SCHEMA,
+    REQUIRED_SHEETS,
+    RESULT_SHEET,
+    SHEET_COLUMNS,
+    SHEET_TABLES,
+    WORKBOOKS_SCHEMA,
+    sheet_schema,
+)
+from podium.sources.workbook import read_sheet, sheet_names
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> DataFrame:
@@ -36,6 +49,20 @@ class Sheets:
             result=read_table(spark, data_dir, "result_sheet", sheet_schema("result_sheet")),
         )
 
+    @classmethod
+    def from_workbooks(cls, spark: SparkSession, folder: str) -> "Sheets":
+        """The sheets of all XLSX workbooks in a folder.
+
+        An absent optional sheet or column is empty; a workbook without a required
+        sheet is an error that names it.
+        """
+        absent = (sheet_names(spark, folder).where(~F.forall(F.lit(list(REQUIRED_SHEETS)), lambda s: F.array_contains("sheets", s)))
+                  .select("source_file").orderBy("source_file").limit(5).collect())
+        if absent:
+            raise ValueError("workbooks without a required sheet: " + ", ".join(r.source_file for r in absent))
+        return cls(*[read_sheet(spark, folder, sheet, SHEET_COLUMNS[SHEET_TABLES[sheet]])
+                     for sheet in (ATHLETE_SHEET, EVENT_SHEET, ENTRY_SHEET, RESULT_SHEET)])
+
     def by_table(self) -> dict:
         return {
             "athlete_sheet": self.athlete,
@@ -61,3 +88,7 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_key_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "key_actions", KEY_ACTIONS_SCHEMA)
+
+
+def read_identity_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "identity_reviews")

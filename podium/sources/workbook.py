@@ -129,14 +129,32 @@ def read_sheet_rows(content: bytes, sheet: str, columns: list[str]):
         row.clear()
 
 
+def _files(spark: SparkSession, folder: str, pattern: str) -> tuple[DataFrame, str]:
+    """Path and content of every workbook, and what comes before the file names in the paths."""
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
+    return files, re.sub(r"^[a-z]+:", "", folder).rstrip("/") + "/"
+
+
+def sheet_names(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """The sheets that every workbook in ``folder`` has: source_file, sheets."""
+    files, prefix = _files(spark, folder, pattern)
+
+    def parse(batches):
+        for pdf in batches:
+            yield pd.DataFrame({
+                "source_file": [path.split(prefix, 1)[-1] for path in pdf["path"]],
+                "sheets": [list(sheet_paths(zipfile.ZipFile(io.BytesIO(c)))) for c in pdf["content"]]})
+
+    return files.mapInPandas(parse, "source_file string, sheets array<string>")
+
+
 def read_sheet(spark: SparkSession, folder: str, sheet: str, columns: list[str],
                pattern: str = "*.xlsx") -> DataFrame:
     """One sheet of every workbook in ``folder``: source_file, row_no and the named columns as strings."""
     schema = T.StructType([T.StructField("source_file", T.StringType()), T.StructField("row_no", T.LongType())]
                           + [T.StructField(c, T.StringType()) for c in columns])
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-             .option("recursiveFileLookup", "true").load(folder).select("path", "content"))
-    prefix = re.sub(r"^[a-z]+:", "", folder).rstrip("/") + "/"
+    files, prefix = _files(spark, folder, pattern)
 
     def parse(batches):
         for pdf in batches:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podium.functions.cells import participant_kind
+from podium.functions.cells import participant_kind, utc_date
 from podium.model import sheet_schema
 from podium.operators.ordering import dense_number, first_per_key, row_bucket
 from podium.plans.analytics import medal_counts_agg, medal_order
@@ -118,7 +118,7 @@ def stream_daily_registrations(entries: DataFrame, workbooks: DataFrame, updates
     timed = entry_rows(entries).join(workbooks.select("source_file", "received_at"), "source_file")
     per_day = timed.groupBy(F.window("received_at", "1 day").alias("w")).agg(
         F.count(F.lit(1)).alias("n_entry_rows"))
-    out = per_day.select(F.to_date(F.col("w.start")).alias("day"), "n_entry_rows")
+    out = per_day.select(utc_date("w.start").alias("day"), "n_entry_rows")
     _run(out.writeStream.outputMode("update").foreachBatch(
         lambda df, i: _append_updates(df, i, updates)), checkpoint)
     spark = entries.sparkSession

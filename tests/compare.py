@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("athlete_sheet", "event_sheet", "entry_sheet", "result_sheet", "workbooks", "key_actions")
+RAW_TABLES = ("athlete_sheet", "event_sheet", "entry_sheet", "result_sheet", "workbooks", "key_actions",
+              "identity_reviews")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
