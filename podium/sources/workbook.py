@@ -62,10 +62,10 @@ def _date_styles(z: zipfile.ZipFile) -> set:
     return out
 
 
-def _number_text(v: str, is_date: bool) -> str:
+def _number_text(v: str, is_date: bool, epoch: _dt.datetime = _EPOCH) -> str:
     x = float(v)
     if is_date:
-        return (_EPOCH + _dt.timedelta(days=x)).strftime("%Y-%m-%d %H:%M:%S")
+        return (epoch + _dt.timedelta(days=x)).strftime("%Y-%m-%d %H:%M:%S")
     if x.is_integer() and "e" not in v.lower():
         return str(int(x))
     return v
@@ -93,6 +93,9 @@ def read_sheet_rows(content: bytes, sheet: str, columns: list[str]):
     if "xl/sharedStrings.xml" in z.namelist():
         shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
     dates = _date_styles(z)
+    settings = ET.fromstring(z.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    epoch = _dt.datetime(1904, 1, 1) if from_1904 else _EPOCH
     header = None
     header_row = None
     for _, row in ET.iterparse(z.open(paths[sheet])):
@@ -116,7 +119,7 @@ def read_sheet_rows(content: bytes, sheet: str, columns: list[str]):
                 elif t == "b":
                     val = "True" if v.text == "1" else "False"
                 else:
-                    val = _number_text(v.text, int(c.get("s", "0")) in dates)
+                    val = _number_text(v.text, int(c.get("s", "0")) in dates, epoch)
             if val == "":
                 val = None
             cells[col] = val
