@@ -50,10 +50,11 @@ def test_odd_rows_stay_whole(odd_docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
-def test_components_of_chains_and_stars(spark):
+@pytest.mark.parametrize("task_links", [0, 10**6])
+def test_components_of_chains_and_stars(spark, task_links):
     chain = [(i, i + 1) for i in range(300)]
     star = [(1000, 1000 + i) for i in range(1, 300)]
-    found = components(spark.createDataFrame(chain + star + [(5, 5)], "u long, v long").repartition(7))
+    found = components(spark.createDataFrame(chain + star + [(5, 5)], "u long, v long").repartition(7), task_links)
     assert {r.node: r.root for r in found.collect()} == {i: 0 for i in range(1, 301)} | {1000 + i: 1000 for i in range(1, 300)}
 
 
@@ -86,4 +87,4 @@ def test_passages_found_and_cut(spark):
 
 def test_passages_of_odd_rows(odd_docs, no_docs):
     assert repeated_passages(odd_docs).count() == 0 and repeated_passages(no_docs).count() == 0
-    assert remove_passages(odd_docs, repeated_passages(odd_docs)).count() == 10 - 0
+    assert remove_passages(odd_docs, repeated_passages(odd_docs)).count() == 10
