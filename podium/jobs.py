@@ -19,17 +19,20 @@ from podium.operators import integrity as I
 from podium.plans import analytics as A
 from podium.plans import deliveries as D
 from podium.plans import identity as ID
+from podium.plans import files as FL
+from podium.plans import history as H
 from podium.plans import incremental as INC
 from podium.plans import keyapply as KA
 from podium.plans import keylog as K
 from podium.plans import load as L
 from podium.plans import quality as Q
+from podium.plans import repair as RP
 from podium.plans import rules as R
 from podium.plans import tables as TB
 from podium.plans.reviews import reviewed_pairs
 from podium.session import ensure_checkpoint_dir, scratch_path
 from podium.sources import store
-from podium.sources.sheets import Sheets, read_identity_reviews, read_key_actions, read_workbooks
+from podium.sources.sheets import Sheets, read_identity_reviews, read_key_actions, read_workbook_files, read_workbooks
 
 
 def _load(spark: SparkSession, data_dir: str) -> TB.Load:
@@ -121,6 +124,11 @@ def medal_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return medal_table(spark, data_dir)
 
 
+def medal_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The country medal table after each delivered workbook, in order of delivery."""
+    return H.medal_table_history(read_workbooks(spark, data_dir), Sheets.read(spark, data_dir))
+
+
 def events_by_discipline(spark: SparkSession, data_dir: str, discipline: str = DEFAULT_DISCIPLINE) -> DataFrame:
     return A.events_by_discipline(_load(spark, data_dir).sport_events, discipline)
 
@@ -222,6 +230,11 @@ def rejected_row_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.rejected_rows(Sheets.read(spark, data_dir))
 
 
+def repair_rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rejected rows after repairing cells that are only written differently; the repaired rows are written to ``out_dir``."""
+    return RP.repair_rejected_rows(Sheets.read(spark, data_dir), out_dir or scratch_path(spark, "repaired"))
+
+
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.staging_load(Sheets.read(spark, data_dir))
 
@@ -325,6 +338,11 @@ def quarantine_load(spark: SparkSession, data_dir: str, out_root: str | None = N
     return pub.tables.medals.select("event_id", "medal", "registration_id")
 
 
+def load_workbook_files(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Load every workbook file whole or not at all; what became of each."""
+    return FL.load_workbook_files(read_workbook_files(spark, data_dir), out_root or scratch_path(spark, "published"))
+
+
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     load = _load(spark, data_dir)
     m = load.medals
@@ -428,6 +446,11 @@ def athlete_identity_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return ID.learn(rows).table(spark)
 
 
+def athlete_identity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well ``athlete_identity_match`` agrees with the reviewed pairs, which it never reads."""
+    return ID.link_quality(athlete_identity_match(spark, data_dir), athlete_identity_labels(spark, data_dir), athletes(spark, data_dir))
+
+
 # ------------------------------------------------------------- incremental loads
 
 

@@ -349,3 +349,17 @@ def held_out_recall(rows: DataFrame, test_share: int = 5) -> tuple[IdentityModel
     total = sum(r["count"] for r in counts)
     accepted = sum(r["count"] for r in counts if model.accepts(tuple(r[f] for f in fields)))
     return model, (accepted / total if total else 1.0), total
+
+
+def link_quality(persons: DataFrame, labels: DataFrame, athletes: DataFrame) -> DataFrame:
+    """Precision and recall of linked ids (``persons``) on reviewed pairs (``labels``) of loaded athletes, in one row."""
+    pairs = labels.where(F.col("label").isin("same", "different"))
+    for side in ("a", "b"):
+        known = athletes.select(F.col("athlete_id").alias(f"athlete_id_{side}"))
+        person = persons.select(F.col("athlete_id").alias(f"athlete_id_{side}"), F.col("person_id").alias(f"person_{side}"))
+        pairs = pairs.join(known, f"athlete_id_{side}", "left_semi").join(person, f"athlete_id_{side}", "left")
+    same, linked = F.col("label") == "same", F.coalesce(F.col("person_a") == F.col("person_b"), F.lit(False))
+    counts = pairs.agg(F.count_if(same).alias("n_same"), F.count_if(~same).alias("n_different"),
+                       F.count_if(same & linked).alias("n_same_linked"), F.count_if(~same & linked).alias("n_different_linked"))
+    return counts.select("*", F.try_divide("n_same_linked", F.col("n_same_linked") + F.col("n_different_linked")).alias("precision"),
+                         F.try_divide("n_same_linked", "n_same").alias("recall"))

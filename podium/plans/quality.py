@@ -96,7 +96,8 @@ def check_unique(sheets: Sheets) -> DataFrame:
 # ------------------------------------------------------------ reject reasons
 
 
-def _reasons(pairs):
+def reasons_of(pairs):
+    """The names of all checks that a row fails, in order."""
     return F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in pairs]))
 
 
@@ -147,16 +148,20 @@ def result_reasons():
     ]
 
 
-def rejected_rows(sheets: Sheets, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
-    """Every rejected sheet row with all its reasons: sheet, source_file, row_no, reasons."""
-    spec = [
+def sheet_checks(sheets: Sheets, bounds: Bounds = DEFAULT_BOUNDS) -> list:
+    """Name, rows and reasons for rejection of each sheet."""
+    return [
         (ATHLETE_SHEET, sheets.athlete, athlete_reasons(bounds)),
         (EVENT_SHEET, sheets.event, event_reasons()),
         (ENTRY_SHEET, sheets.entry, entry_reasons()),
         (RESULT_SHEET, sheets.result, result_reasons()),
     ]
-    parts = [df.select(F.lit(name).alias("sheet"), "source_file", "row_no", _reasons(r).alias("reasons"))
-             for name, df, r in spec]
+
+
+def rejected_rows(sheets: Sheets, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
+    """Every rejected sheet row with all its reasons: sheet, source_file, row_no, reasons."""
+    parts = [df.select(F.lit(name).alias("sheet"), "source_file", "row_no", reasons_of(r).alias("reasons"))
+             for name, df, r in sheet_checks(sheets, bounds)]
     return _union(parts).where(F.size("reasons") > 0)
 
 

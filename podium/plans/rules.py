@@ -19,35 +19,38 @@ RULE_ORDER = ("individual_form", "category", "team_form", "pair_size", "team_siz
 POLICIES = ("flag", "quarantine", "abort")
 
 
-def team_member_counts(memberships: DataFrame) -> DataFrame:
+def team_member_counts(memberships: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """Membership rows per team id, orphans included."""
-    return memberships.groupBy("team_id").agg(F.count(F.lit(1)).alias("n_members"))
+    return memberships.groupBy(*scope, "team_id").agg(F.count(F.lit(1)).alias("n_members"))
 
 
-def rule_flags(load: Load) -> DataFrame:
+def rule_flags(load: Load, scope: tuple[str, ...] = ()) -> DataFrame:
     """Every athlete or team registration with one boolean per rule.
 
+    ``scope`` names columns of all tables within which ids are valid, e.g. the
+    file of tables that hold several competitions.
+
     A missing event passes every rule and a missing athlete passes the
     category rule; a team absent from memberships has size 0.
     """
     regs = load.registrations.where(F.col("kind").isin("athlete", "team")).select(
-        "registration_id", "event_id", "participant_id", "kind")
+        *scope, "registration_id", "event_id", "participant_id", "kind")
     events = load.sport_events.select(
-        "event_id", "form", F.col("category").alias("event_category"), F.col("team_size").alias("declared"))
+        *scope, "event_id", "form", F.col("category").alias("event_category"), F.col("team_size").alias("declared"))
     lookup = load.athletes.select(
-        F.col("athlete_id").alias("participant_id"), F.lit("athlete").alias("kind"),
+        *scope, F.col("athlete_id").alias("participant_id"), F.lit("athlete").alias("kind"),
         F.col("category").alias("athlete_category"), F.lit(None).cast("long").alias("n_members"),
     ).unionByName(
-        team_member_counts(load.memberships).select(
-            F.col("team_id").alias("participant_id"), F.lit("team").alias("kind"),
+        team_member_counts(load.memberships, scope).select(
+            *scope, F.col("team_id").alias("participant_id"), F.lit("team").alias("kind"),
             F.lit(None).cast("string").alias("athlete_category"), "n_members")
     )
-    j = regs.join(events, "event_id").join(lookup, ["participant_id", "kind"], "left")
+    j = regs.join(events, [*scope, "event_id"]).join(lookup, [*scope, "participant_id", "kind"], "left")
     size = F.coalesce(F.col("n_members"), F.lit(0))
     is_ind = F.col("kind") == "athlete"
     is_team = F.col("kind") == "team"
     return j.select(
-        "registration_id", "event_id", "participant_id", "kind",
+        *scope, "registration_id", "event_id", "participant_id", "kind",
         size.cast("long").alias("n_members"), "declared",
         (is_ind & (F.col("form") != FORM_INDIVIDUAL)).alias("individual_form"),
         (is_ind & F.col("athlete_category").isNotNull() & (F.col("event_category") != CATEGORY_MIXED)
@@ -95,12 +98,12 @@ def schedule_conflicts(load: Load) -> DataFrame:
         F.size("event_ids") > 1).select("athlete_id", "event_date", F.size("event_ids").cast("long").alias("n_events"), "event_ids")
 
 
-def registration_gate(flags: DataFrame) -> DataFrame:
+def registration_gate(flags: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """The first failing rule of each registration that fails any."""
     first = F.lit(None).cast("string")
     for rule in reversed(RULE_ORDER):
         first = F.when(F.col(rule), F.lit(rule)).otherwise(first)
-    return flags.select("registration_id", "event_id", "participant_id", first.alias("rule")).where(
+    return flags.select(*scope, "registration_id", "event_id", "participant_id", first.alias("rule")).where(
         F.col("rule").isNotNull())
 
 

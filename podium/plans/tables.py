@@ -156,6 +156,15 @@ def results_long(result_sheet: DataFrame) -> DataFrame:
     return numbered.select("source_file", "row_no", "medal", "event_id", "participant_id", "seq")
 
 
+def mentions(entry_sheet: DataFrame, result_sheet: DataFrame) -> DataFrame:
+    """Every (participant, event) pair of the entries (phase 0) and of the medal cells (phase 1), with its place."""
+    entries = entry_rows(entry_sheet).select(
+        "participant_id", "event_id", F.lit(0).alias("phase"), "source_file", "row_no", F.lit(0).alias("medal_ord"))
+    medallists = medal_cells(result_sheet).select(
+        "participant_id", "event_id", F.lit(1).alias("phase"), "source_file", "row_no", "medal_ord")
+    return entries.unionByName(medallists)
+
+
 def all_registrations(entry_sheet: DataFrame, result_sheet: DataFrame, bounds: Bounds = DEFAULT_BOUNDS) -> DataFrame:
     """Entry registrations numbered 1..n by first appearance, then backfilled medallists.
 
@@ -166,11 +175,7 @@ def all_registrations(entry_sheet: DataFrame, result_sheet: DataFrame, bounds: B
     give both tables. Output: registration_id, event_id, participant_id, kind,
     backfilled.
     """
-    entries = entry_rows(entry_sheet).select(
-        "participant_id", "event_id", F.lit(0).alias("phase"), "source_file", "row_no", F.lit(0).alias("medal_ord"))
-    medallists = medal_cells(result_sheet).select(
-        "participant_id", "event_id", F.lit(1).alias("phase"), "source_file", "row_no", "medal_ord")
-    pairs = first_per_key(entries.unionByName(medallists), ["participant_id", "event_id"],
+    pairs = first_per_key(mentions(entry_sheet, result_sheet), ["participant_id", "event_id"],
                           order=["phase", "source_file", "row_no", "medal_ord"])
     numbered = dense_number(
         pairs, order=["phase", "source_file", "row_no", "medal_ord"],

@@ -92,3 +92,7 @@ def read_key_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_identity_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "identity_reviews")
+
+
+def read_workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "workbook_files")

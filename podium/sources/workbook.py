@@ -17,6 +17,8 @@ import datetime as _dt
 import io
 import re
 import zipfile
+import zlib
+from itertools import batched
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -168,3 +170,30 @@ def read_sheet(spark: SparkSession, folder: str, sheet: str, columns: list[str],
                     yield pd.DataFrame(rows, columns=schema.fieldNames())
 
     return files.mapInPandas(parse, schema)
+
+
+_PARSED = "source_file string, sheet string, row_no long, cells array<string>"
+
+
+def parse_workbooks(files: DataFrame, sheets: dict[str, list[str]]) -> DataFrame:
+    """Rows of the named sheets of workbooks held in a table (source_file, content): source_file, sheet, row_no, cells.
+
+    ``sheets`` maps names to columns; cells come in that order. Each workbook adds
+    one row without row_no for every such sheet it has. If it is no complete
+    workbook, it adds one without sheet, and its other rows may be incomplete.
+    """
+    def parse(batches):
+        names = [c.split()[0] for c in _PARSED.split(", ")]
+        for pdf in batches:
+            for name, content in zip(pdf["source_file"], pdf["content"]):
+                content = bytes(content or b"")
+                try:
+                    book = zipfile.ZipFile(io.BytesIO(content))
+                    for sheet in [s for s in sheets if s in sheet_paths(book)]:
+                        for rows in batched(read_sheet_rows(content, sheet, sheets[sheet]), 1 << 14):
+                            yield pd.DataFrame([(name, sheet, r[0], list(r[1:])) for r in rows], columns=names)
+                        yield pd.DataFrame([(name, sheet, None, None)], columns=names)
+                except (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, KeyError):
+                    yield pd.DataFrame([(name, None, None, None)], columns=names)
+
+    return files.select("source_file", "content").mapInPandas(parse, _PARSED)
