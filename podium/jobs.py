@@ -490,6 +490,6 @@ def apply_key_actions(spark: SparkSession, data_dir: str, out_root: str | None =
     out_root = out_root or scratch_path(spark, "published")
     tables = _load(spark, data_dir)
     outcome = KA.replay(read_key_actions(spark, data_dir), tables).checkpoint(eager=True)
-    changed = KA.apply_key_mapping(tables, outcome.where(F.col("row_type") == "key"))
+    changed = KA.apply_key_mapping(tables, outcome)
     store.publish(spark, changed, out_root)
     return outcome.where(F.col("row_type") == "action").select("action_id", "status")

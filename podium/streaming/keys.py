@@ -39,7 +39,7 @@ def apply_batch(batch: DataFrame, batch_id: int, base: TableSet, root: str) -> N
         prev = store.read_snapshot(spark, f"{root}/snapshot-{_snapshot_name(batch_id - 1)}")
         tables = TableSet({n: prev[n] for n in PUBLISHED_TABLES})
     outcome = KA.replay(batch, tables).checkpoint(eager=True)
-    changed = KA.apply_key_mapping(tables, outcome.where(F.col("row_type") == "key"))
+    changed = KA.apply_key_mapping(tables, outcome)
     statuses = outcome.where(F.col("row_type") == "action").select(
         "action_id", "status", F.lit(batch_id).cast("long").alias("batch_id"))
     store.publish(spark, {**changed, "statuses": statuses}, root, name=_snapshot_name(batch_id))

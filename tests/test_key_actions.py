@@ -1,11 +1,14 @@
 """The key-change log: component-wise replay against one sequential replay of the whole log."""
 
+import datetime as dt
 import os
 import re
 
 import pytest
 
 from podium import jobs
+from podium.plans.keyapply import apply_key_mapping, replay
+from podium.plans.tables import TableSet
 from podium.sources.sheets import read_key_actions
 
 
@@ -21,17 +24,16 @@ def _canon(target, key):
 def sequential_replay(actions, tables):
     """The whole log in one loop, references recomputed from scratch each time."""
     keys = {
-        "athlete": {str(r.athlete_id): {"ref": False} for r in tables.athletes.collect()},
-        "team": {str(r.team_id): {"ref": False} for r in tables.teams.collect()},
-        "event": {str(r.event_id): {"ref": False, "disc": r.discipline} for r in tables.sport_events.collect()},
-        "discipline": {r.discipline: {} for r in tables.disciplines.collect()},
+        "athlete": {str(r.athlete_id): None for r in tables.athletes.collect()},
+        "team": {str(r.team_id): None for r in tables.teams.collect()},
+        "event": {str(r.event_id): r.discipline for r in tables.sport_events.collect()},
+        "discipline": {r.discipline: None for r in tables.disciplines.collect()},
+    }
+    refs = {  # keys that registrations name now, whether or not there is such a row
+        "athlete": {str(r[0]) for r in tables.individual_registrations.select("athlete_id").distinct().collect()},
+        "team": {str(r[0]) for r in tables.team_registrations.select("team_id").distinct().collect()},
+        "event": {str(r[0]) for r in tables.registrations.select("event_id").distinct().collect()},
     }
-    for r in tables.individual_registrations.select("athlete_id").distinct().collect():
-        keys["athlete"].get(str(r.athlete_id), {})["ref"] = True
-    for r in tables.team_registrations.select("team_id").distinct().collect():
-        keys["team"].get(str(r.team_id), {})["ref"] = True
-    for r in tables.registrations.select("event_id").distinct().collect():
-        keys["event"].get(str(r.event_id), {})["ref"] = True
     out = {}
     for a in sorted(actions, key=lambda a: (a.requested_at, a.action_id)):
         table = keys[a.target]
@@ -40,9 +42,9 @@ def sequential_replay(actions, tables):
             out[a.action_id] = "missing"
         elif a.action == "delete":
             if a.target == "discipline":
-                blocked = any(ev["disc"] == old for ev in keys["event"].values())
+                blocked = old in keys["event"].values()
             else:
-                blocked = table[old]["ref"]
+                blocked = old in refs[a.target]
             if blocked:
                 out[a.action_id] = "blocked"
             else:
@@ -55,9 +57,9 @@ def sequential_replay(actions, tables):
             else:
                 table[new] = table.pop(old)
                 if a.target == "discipline":
-                    for ev in keys["event"].values():
-                        if ev["disc"] == old:
-                            ev["disc"] = new
+                    keys["event"] = {k: new if d == old else d for k, d in keys["event"].items()}
+                elif old in refs[a.target]:
+                    refs[a.target] = refs[a.target] - {old} | {new}
                 out[a.action_id] = "applied"
     return out
 
@@ -70,3 +72,28 @@ def test_replay_matches_sequential(spark, data_root, scale):
     want = sequential_replay(read_key_actions(spark, data_dir).collect(), tables)
     assert got == want
     assert set(got.values()) >= {"applied", "missing"}
+
+
+def test_references_follow_the_row_that_takes_their_key(spark):
+    """Registrations of event 9, which doesn't exist, belong to event 1 once it is renamed to 9."""
+    frame = spark.createDataFrame
+    tables = TableSet({
+        "disciplines": frame([("Ski",)], "discipline string"), "teams": frame([], "team_id long, country string"),
+        "athletes": frame([(7,)], "athlete_id long"), "memberships": frame([(8, 3)], "athlete_id long, team_id long"),
+        "sport_events": frame([(1, "Ski"), (2, "Ski")], "event_id long, discipline string"),
+        "registrations": frame([(1, 9, 5)], "registration_id long, event_id long, participant_id long"),
+        "individual_registrations": frame([(1, 9, 5)], "registration_id long, event_id long, athlete_id long"),
+        "team_registrations": frame([], "registration_id long, event_id long, team_id long"),
+        "medals": frame([(9, "gold", 1)], "event_id long, medal string, registration_id long")})
+    log = [("update", "event", "1", "9"), ("delete", "event", "9", None), ("update", "event", "9", "4"), ("update", "event", "2", "9"),
+           ("delete", "event", "9", None), ("delete", "discipline", "Ski", None), ("update", "athlete", "7", "8"),
+           ("delete", "athlete", "8", None), ("delete", "athlete", "7", None)]
+    actions = frame([(i, dt.datetime(2026, 1, 1), *a) for i, a in enumerate(log)],
+                    "action_id long, requested_at timestamp, action string, target string, old_key string, new_key string")
+    outcome = replay(actions, tables).cache()
+    status = {r.action_id: r.status for r in outcome.where("row_type = 'action'").collect()}
+    assert [status[i] for i in range(len(log))] == [
+        "applied", "blocked", "applied", "applied", "applied", "blocked", "applied", "applied", "missing"]
+    after = {name: [tuple(r) for r in df.collect()] for name, df in apply_key_mapping(tables, outcome).items()}
+    assert after == {"disciplines": [("Ski",)], "teams": [], "athletes": [], "memberships": [], "sport_events": [(4, "Ski")],
+                     "registrations": [(1, 4, 5)], "individual_registrations": [(1, 4, 5)], "team_registrations": [], "medals": [(4, "gold", 1)]}
