@@ -128,6 +128,7 @@ def duplicate_workbooks(workbooks: DataFrame, sheets: Sheets) -> DataFrame:
     sums of two row hashes over its distinct rows); files sharing a
     fingerprint are candidates, and each candidate is then compared row by row
     with the group's first file, so a hash collision cannot create a match.
+    Only hashes are shuffled for all workbooks, cells only for those compared.
     """
     rows = []
     for table, df in sheets.by_table().items():
@@ -135,19 +136,19 @@ def duplicate_workbooks(workbooks: DataFrame, sheets: Sheets) -> DataFrame:
         rows.append(df.select(
             "source_file", F.lit(table).alias("sheet"), "row_no",
             F.to_json(F.struct(*[F.col(c) for c in cells])).alias("cells")))
-    content = reduce(lambda a, b: a.unionByName(b), rows).distinct()
+    content = reduce(lambda a, b: a.unionByName(b), rows)
     h1 = F.xxhash64("sheet", "row_no", "cells")
     h2 = F.hash("cells", "row_no", "sheet").cast("long")
-    fp = content.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(h1.cast("decimal(38,0)")).alias("s1"),
-        F.sum(h2.cast("decimal(38,0)")).alias("s2"))
+    fp = content.select("source_file", h1.alias("h1"), h2.alias("h2")).distinct().groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("h1").cast("decimal(38,0)")).alias("s1"),
+        F.sum(F.col("h2").cast("decimal(38,0)")).alias("s2"))
     rep = fp.groupBy("n", "s1", "s2").agg(F.min("source_file").alias("duplicate_of"),
                                           F.count(F.lit(1)).alias("size")).where(F.col("size") > 1)
     cand = fp.join(rep, ["n", "s1", "s2"]).where(F.col("source_file") != F.col("duplicate_of")).select(
         "source_file", "duplicate_of", "n")
     # Exact check: every row of the candidate is a row of its representative.
-    a = content.join(cand, "source_file")
-    b = content.select(F.col("source_file").alias("duplicate_of"), "sheet", "row_no", "cells")
+    a = content.join(cand, "source_file").distinct()
+    b = content.withColumnRenamed("source_file", "duplicate_of").join(cand, "duplicate_of", "left_semi").distinct()
     matched = a.join(b, ["duplicate_of", "sheet", "row_no", "cells"]).groupBy("source_file", "duplicate_of", "n").agg(
         F.count(F.lit(1)).alias("m"))
     return matched.where(F.col("m") == F.col("n")).select("source_file", "duplicate_of")
