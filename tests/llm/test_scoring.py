@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from podium.llm import language_model
 from podium.llm.boosting import fit
 from podium.llm.language import identify_language, train_language_model
 from podium.llm.language_model import CorpusModel, score_documents
@@ -142,3 +143,19 @@ def test_document_scores(spark, docs, odd_docs, no_docs):
     assert len(odd) == 10 and all(r.n_tokens == 1 for r in odd if r.doc_id in (1, 2, 3))
     assert score_documents(no_docs, model).count() == 0
     assert score_documents(docs, CorpusModel(no_docs)).count() == 120
+
+
+@pytest.mark.parametrize("share", [1, 300, 1 << 21])
+def test_rare_contexts_count(spark, docs, monkeypatch, share):
+    monkeypatch.setattr(language_model, "TRIE_SHARE", share)
+    train = docs.where("doc_id < 12")
+    counts = [Counter() for _ in range(6)]
+    for r in train.collect():
+        data = b"\n" * 5 + r.text.encode() + b"\n"
+        for i in range(5, len(data)):
+            for k in range(6):
+                counts[k][data[i - k:i + 1]] += 1
+    some = docs.where("doc_id in (3, 90, 91)").union(spark.createDataFrame([(200, "zat kalo é", "aa")], docs.schema))
+    texts = {r.doc_id: r.text for r in some.collect()}
+    got = {r.doc_id: r.score for r in score_documents(some, CorpusModel(train)).collect()}
+    assert got == pytest.approx({i: matching_prediction(t.encode() + b"\n", counts, 5) for i, t in texts.items()})
