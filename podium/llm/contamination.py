@@ -5,7 +5,8 @@ a few differing positions: at every step one word is written out, and a random
 bit that depends on the step and the word says whether to move on. Equal words at
 a few sampled steps make one bucket of a locality-sensitive hash; several walks
 and samples together reach the wanted recall. Each meeting of a document's
-item-sized window and an item is confirmed by their exact edit distance.
+item-sized window and an item is confirmed by the exact edit distance between the
+item and the text from there on, which may end some words before or after the window.
 """
 
 from __future__ import annotations
@@ -76,10 +77,8 @@ def walk_keys(words: np.ndarray, start: np.ndarray, end: np.ndarray, size: np.nd
     return keys
 
 
-def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
-    """Edits between two word sequences, or ``most`` + 1 if there are more."""
-    if abs(len(a) - len(b)) > most:
-        return most + 1
+def _edits_by_length(a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray | None:
+    """Edits between ``a`` and the first 0, 1, 2, ... words of ``b``, or None if all are over ``most``."""
     place = np.arange(len(b) + 1)
     row = place.copy()
     for i, word in enumerate(a, 1):
@@ -87,8 +86,26 @@ def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
         new = np.concatenate(([i], new))
         row = np.minimum.accumulate(new - place) + place
         if row.min() > most:
-            return most + 1
-    return int(min(row[-1], most + 1))
+            return None
+    return row
+
+
+def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
+    """Edits between two word sequences, or ``most`` + 1 if there are more."""
+    row = _edits_by_length(a, b, most) if abs(len(a) - len(b)) <= most else None
+    return most + 1 if row is None else int(min(row[-1], most + 1))
+
+
+def closest_start(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int]:
+    """Fewest edits between ``item`` and a start of ``text``, and the length of that start; ``most`` + 1 edits if there are more.
+
+    Of equally close starts the one nearest to the item's length is taken.
+    """
+    row = _edits_by_length(item, text, most)
+    if row is None:
+        return most + 1, 0
+    length = min(range(len(row)), key=lambda n: (row[n], abs(n - len(item))))
+    return int(row[length]), length
 
 
 def prepare_items(rows: pd.DataFrame, max_edits: float = MAX_EDITS) -> Items:
@@ -150,10 +167,11 @@ def _search(parts: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.R
             most = int(len(items.words[item]) * items.max_edits)
             if best.get((doc, item), (1,))[0] == 0:
                 continue
-            edits = edit_distance(items.words[item], w.hashes[start:end], most)
+            stop = min(start + len(items.words[item]) + most, int(w.bounds[doc + 1]))
+            edits, length = closest_start(items.words[item], w.hashes[start:stop], most)
             if edits <= most:
                 first = int(start - w.bounds[doc])
-                best[doc, item] = min(best.get((doc, item), (most + 1, 0, 0)), (edits, first, first + end - start))
+                best[doc, item] = min(best.get((doc, item), (most + 1, 0, 0)), (edits, first, first + length))
         rows = [(ids[doc], items.ids[item], first, end, edits) for (doc, item), (edits, first, end) in sorted(best.items())]
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))],

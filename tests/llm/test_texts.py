@@ -63,6 +63,26 @@ def test_contamination(spark, odd_docs, no_docs):
     assert find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("kind", ["added", "missing"])
+@pytest.mark.parametrize("size, edits", [(8, 1), (13, 1), (15, 2), (19, 2)])
+def test_items_with_words_added_or_missing(spark, kind, size, edits):
+    rng = np.random.default_rng(size)
+    items, texts = [], []
+    for i in range(100):
+        item = [f"w{x}" for x in rng.integers(0, 5000, size)]
+        text = list(item)
+        for at in sorted(rng.choice(np.arange(1, size - 1), edits, replace=False), reverse=True):
+            text[at:at + (kind == "missing")] = ["new"] * (kind == "added")
+        around = [f"f{x}" for x in rng.integers(0, 10**6, 40)]
+        items.append((i, " ".join(item)))
+        texts.append((i, " ".join(around[:20] + text + around[20:])))
+    found = find_contamination(spark.createDataFrame(texts, "doc_id long, text string"),
+                               spark.createDataFrame(items, "item_id long, text string")).where("doc_id = item_id").collect()
+    assert len(found) >= 97 and all(r.edits <= edits for r in found)
+    length = size + (edits if kind == "added" else -edits)
+    assert sum((r.first_word, r.end_word) == (20, 20 + length) for r in found) >= 90
+
+
 def test_edit_distance():
     def slow(a, b):
         row = list(range(len(b) + 1))
