@@ -85,6 +85,20 @@ def test_passages_found_and_cut(spark):
     assert left[2].n_chars == len(left[2].text) and left[1].text == " ".join(texts[1]) and left[1].n_chars == 0
 
 
+def test_passage_with_a_phrase_repeated_after_it(spark):
+    rng = np.random.default_rng(12)
+    rows, wanted = [], {}
+    for i in range(20):
+        passage = [f"p{x}" for x in rng.integers(0, 10**6, 60)]
+        around = [[f"f{x}" for x in rng.integers(0, 10**6, 100)] for _ in range(3)]
+        phrase = passage[20:30]
+        rows.append((i, " ".join(around[0] + passage + around[1][:25] + phrase + around[1][25:])))
+        rows.append((i + 100, " ".join(around[2][:40] + passage + around[2][40:])))
+        wanted[i + 100] = (40, 100, i)
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.first_word, r.end_word, r.earlier_id) for r in found} == wanted
+
+
 def test_passages_of_odd_rows(odd_docs, no_docs):
     assert repeated_passages(odd_docs).count() == 0 and repeated_passages(no_docs).count() == 0
     assert remove_passages(odd_docs, repeated_passages(odd_docs)).count() == 10
