@@ -99,6 +99,17 @@ def test_passage_with_a_phrase_repeated_after_it(spark):
     assert {r.doc_id: (r.first_word, r.end_word, r.earlier_id) for r in found} == wanted
 
 
+def test_passage_next_to_a_phrase_from_elsewhere(spark):
+    rng = np.random.default_rng(14)
+    rows = []
+    for i in range(300):
+        phrase, passage, *around = ([f"w{x}" for x in rng.integers(0, 10**8, n)] for n in (15, 50, 60, 100, 60))
+        rows.append((i, " ".join(around[0] + passage + around[1] + phrase)))
+        rows.append((i + 1000, " ".join(phrase + passage + around[2])))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) >= 299 and all(r.doc_id == r.earlier_id + 1000 for r in found)
+
+
 def test_passages_of_odd_rows(odd_docs, no_docs):
     assert repeated_passages(odd_docs).count() == 0 and repeated_passages(no_docs).count() == 0
     assert remove_passages(odd_docs, repeated_passages(odd_docs)).count() == 10
