@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from podium.functions.cells import participant_kind, utc_date
 from podium.functions.names import name_key
 from podium.model import SHEET_COLUMNS
+from podium.operators.ordering import dense_number
 from podium.plans.tables import Load, entry_rows
 from podium.sources.sheets import Sheets
 
@@ -75,23 +76,23 @@ def late_workbooks(workbooks: DataFrame) -> DataFrame:
     """Workbooks overtaken by later-named files delivered earlier.
 
     overtaken_by(w) counts files v with source_file > w's and received_at <
-    w's: a two-dimensional dominance count. Both orders are turned into dense
-    ranks, and each rank interval is cut into dyadic blocks (powers of two):
-    the files below w in time are the union of at most log2(n) aligned time
+    w's: a two-dimensional dominance count. Both orders are turned into ranks,
+    and each rank interval is cut into dyadic blocks (powers of two): the files below w in time are the union of at most log2(n) aligned time
     blocks, and the files after w in name order the union of at most log2(n)
     aligned name blocks. Every file is listed once per pair of levels in the
     block pair that holds it, so the count is an equi-join on block ids plus a
     sum, about n * log2(n)^2 rows, with no pairwise comparison of files.
     """
-    w = workbooks.select("source_file", "received_at")
+    w = workbooks.select("source_file", "received_at").where("source_file is not null and received_at is not null")
     n = w.count()
     levels = max(1, int(n).bit_length())
-    # Dense 0-based ranks: time rank ties share a value (equal times do not count).
-    ranked = w.select(
-        "source_file", "received_at",
-        (F.dense_rank().over(_order("received_at")) - 1).alias("t"),
-        (F.row_number().over(_order("source_file")) - 1).alias("s"),
-    )
+    # 0-based ranks: equal times share their lowest one, since they do not count.
+    named = dense_number(w.repartitionByRange("source_file"), order=["source_file"],
+                         buckets=[F.spark_partition_id()], out="s", start=0)
+    timed = dense_number(named.repartitionByRange("received_at", "source_file"), order=["received_at", "source_file"],
+                         buckets=[F.spark_partition_id()], out="t", start=0)
+    times = timed.groupBy("received_at").agg(F.min("t").alias("t"))
+    ranked = timed.drop("t").join(times, "received_at").select("source_file", "received_at", "t", "s")
     lv = F.sequence(F.lit(0), F.lit(levels))
     # Each file sits in one block per level of each order.
     members = ranked.select(
@@ -114,13 +115,6 @@ def late_workbooks(workbooks: DataFrame) -> DataFrame:
     return counted.where(F.col("overtaken_by") > 0)
 
 
-def _order(col: str):
-    from pyspark.sql import Window
-
-    # The delivery log has one row per file; ranking it is a small sort.
-    return Window.orderBy(col)
-
-
 def duplicate_workbooks(workbooks: DataFrame, sheets: Sheets) -> DataFrame:
     """Workbooks whose four sheets hold exactly the same rows as an earlier-named file.
 

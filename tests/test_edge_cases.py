@@ -11,6 +11,7 @@ from podium.model import Bounds, sheet_schema
 from podium.plans import analytics as A
 from podium.plans import quality as Q
 from podium.plans import rules as R
+from podium.plans.deliveries import late_workbooks
 from podium.plans.tables import Load
 from podium.sources.sheets import Sheets
 
@@ -140,3 +141,13 @@ def test_abort_policy_raises(spark):
     gate = R.registration_gate(R.rule_flags(load))
     with pytest.raises(R.GateAborted):
         R.apply_policy(load, gate, "abort")
+
+
+def test_late_workbooks_are_ranked_in_ranges(spark):
+    times = [dt.datetime(2026, 1, 1 + i * 37 % 11, i % 3) for i in range(200)]
+    log = [(f"wb{i:04}.xlsx", t) for i, t in enumerate(times)] + [("wb9999.xlsx", None)]
+    late = late_workbooks(spark.createDataFrame(log, "source_file string, received_at timestamp"))
+    want = {f"wb{i:04}.xlsx": sum(u < t for u in times[i + 1:]) for i, t in enumerate(times)}
+    assert {r.source_file: r.overtaken_by for r in late.collect()} == {f: n for f, n in want.items() if n}
+    plan = late._jdf.queryExecution().toString()
+    assert "windowspecdefinition(source_file" not in plan and "windowspecdefinition(received_at" not in plan
