@@ -7,6 +7,8 @@ pages (page_id, url, html), benchmark (item_id, text) and conversations
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from podium.llm.near_duplicates import near_duplicates
 from podium.llm.pages import extract_text
 from podium.llm.passages import repeated_passages
 from podium.llm.quality import quality_rules, train_quality_model
+from podium.llm.tokens import BytePairTokenizer, decode_documents, encode_documents
 
 #: Weights among siblings in the tree of domains, languages and sources; all others weigh 1.
 MIX_WEIGHTS = {
@@ -97,3 +100,16 @@ def mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """License and copyright notices in every document."""
     return scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Digests of every document's tokens and of the text that they decode to.
+
+    ``tokenizer`` is the file of a byte-level BPE tokenizer, by default
+    byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    model = BytePairTokenizer.load(path)
+    decoded = decode_documents(encode_documents(_table(spark, data_dir, "documents"), model), model)
+    return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
