@@ -21,6 +21,7 @@ from podium.llm.mixing import mix_sources
 from podium.llm.near_duplicates import near_duplicates
 from podium.llm.pages import extract_text
 from podium.llm.passages import repeated_passages
+from podium.llm.phrases import mine_phrases
 from podium.llm.quality import quality_rules, train_quality_model
 from podium.llm.tokens import BytePairTokenizer, decode_documents, encode_documents
 
@@ -113,3 +114,8 @@ def tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) ->
     decoded = decode_documents(encode_documents(_table(spark, data_dir, "documents"), model), model)
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words stand together far more often than by chance."""
+    return mine_phrases(_table(spark, data_dir, "documents"))
