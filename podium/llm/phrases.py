@@ -80,7 +80,7 @@ _ENCODED = "lang string, words array<string>, hashes binary, codes binary, n_wor
 def _levels(row: dict, reached: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each length the key of the phrase at every word, whether there is one, and the step from which it is counted."""
     name = np.frombuffer(row["lang"].encode(), np.uint8)
-    salt = hash_spans(name, np.zeros(1, int), np.full(1, len(name)))
+    salt = mix(hash_spans(name, np.zeros(1, int), np.full(1, len(name))) + np.uint64(1))
     codes = np.frombuffer(row["codes"], np.int32)
     words = np.append(mix(np.frombuffer(row["hashes"], np.uint64) ^ salt), np.uint64(0))[codes]
     keys, there, start = words, codes >= 0, np.ones(len(codes), np.uint8)

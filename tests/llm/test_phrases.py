@@ -32,7 +32,7 @@ def brute_phrases(docs, min_count, longest=5, top=2000):
 def made_up_texts(n, seed):
     """Invented texts over few words, with set phrases, repeated words and marks."""
     rng = np.random.default_rng(seed)
-    vocabulary = ["der", "Haus", "la", "la", "été", "x", "New", "York", "1.5", "a\tb", "c\x00d", "e-f", "Zug"]
+    vocabulary = ["der", "Haus", "la", "la", "été", "x", "New", "York", "1.5", "a\tb", "c\x00d", "e-f", "xx", "yy"]
     for i in range(n):
         words = [str(rng.choice(["new york times", "la la la la", "ab cd ef gh ij kl", *vocabulary])) for _ in range(rng.integers(0, 60))]
         yield ("xx", "yy", None)[rng.integers(3)], "".join(w + str(rng.choice([" ", " ", " ", "  ", ", ", "\n", "!", "\x0b"])) for w in words)
