@@ -30,7 +30,7 @@ MIN_COUNT = 100
 LONGEST = 5
 TOP = 2000
 SHARDS = 4
-#: Places of the table of phrases that reached the threshold, one byte each; a power of two.
+#: Most places of the table of phrases that reached the threshold, one byte each; a power of two.
 PLACES = 1 << 25
 _NEVER = 255
 _BATCH_BYTES = 4 << 20
@@ -148,7 +148,10 @@ def _mark(table: np.ndarray, keys: DataFrame, value: int) -> bool:
 
 
 def frequent_phrases(texts: DataFrame, min_count: int, longest: int, shards: int, places: int = PLACES) -> DataFrame:
-    """Phrases of the encoded ``texts`` with at least ``min_count`` occurrences: key, size, n."""
+    """Phrases of the encoded ``texts`` with at least ``min_count`` occurrences: key, size, n.
+
+    Every step ends with a checkpoint, so nothing needs its table of reached phrases later.
+    """
     reached, latest, step = np.full(places, _NEVER, np.uint8), 1, 0
     counts, done = None, []
     while step < latest + shards - 1:
@@ -163,6 +166,7 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int, shards: int
         complete = F.col("start") == step - shards + 1
         done.append(counts.where(complete & often).select("key", "size", "n"))
         counts = counts.where(~complete)
+        shared.destroy()
     return reduce(DataFrame.union, done)
 
 
@@ -213,6 +217,9 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LON
     rows = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     rows.mapInArrow(lambda parts: _encode(parts, shards), _ENCODED).write.partitionBy("shard").parquet(folder)
     texts = spark.read.schema(_ENCODED).parquet(folder)
+    # No more than n / min_count phrases of any length can be frequent; a smaller table than that counts some in vain.
+    n_words = texts.agg(F.sum("n_words")).first()[0] or 0
+    places = min(places, 1 << max(6, (8 * n_words // min_count).bit_length()))
     frequent = frequent_phrases(texts, min_count, longest, shards, places).checkpoint()
     table = np.full(places, _NEVER, np.uint8)
     _mark(table, frequent, 1)
