@@ -81,7 +81,7 @@ def statistics(texts: list[str | None]) -> dict[str, np.ndarray]:
 
 def _repeated_words(hashes: np.ndarray, owner: np.ndarray, salt: np.ndarray, n: int) -> np.ndarray:
     """Words inside any run of REPEAT_WINDOW words that its text holds at least twice."""
-    at = np.flatnonzero(owner[REPEAT_WINDOW - 1:] == owner[:len(owner) - REPEAT_WINDOW + 1])
+    at = np.flatnonzero(owner[REPEAT_WINDOW - 1:] == owner[:max(0, len(owner) - REPEAT_WINDOW + 1)])
     key = windows(hashes, REPEAT_WINDOW)[at] + salt[owner[at]]
     _, index, times = np.unique(key, return_inverse=True, return_counts=True)
     twice = at[times[index] > 1]
@@ -135,8 +135,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = LABELL
     At most ``sample`` labelled documents are used, those whose ids hash lowest.
     One half of them gives the words that stand almost only in rejected
     documents, the other half trains the trees, so that the trees see how well
-    those words do on documents they were not taken from. Without labels of both
-    kinds the model keeps everything.
+    those words do on documents they were not taken from. Of the words, the LEXICON
+    most frequent ones are kept. Without labels of both kinds the model keeps everything.
     """
     marked = (labels.where("doc_id is not null and (quality is not null or toxic is not null)")
               .select("doc_id", F.expr("int(coalesce(quality = 0, false) or coalesce(toxic = 1, false))").alias("bad"),

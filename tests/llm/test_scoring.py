@@ -56,6 +56,13 @@ def brute_statistics(text):
     return [len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), repeated, len(inside)]
 
 
+def test_batches_of_few_words():
+    for n in range(10):
+        for text in ("ab " * n, " ".join(map(str, range(n)))):
+            s = statistics([text])
+            assert [int(s[k][0]) for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")] == brute_statistics(text)
+
+
 def test_statistics_match_brute_force():
     texts = [None, "", "a b\na b\n \n \na b ", "x y z " * 9, "é ü #|\x0b<a>\n\n", "one two three four five six seven eight nine " * 2 + "end"]
     got = statistics(texts)
