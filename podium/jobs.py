@@ -19,6 +19,7 @@ from podium.operators import integrity as I
 from podium.plans import analytics as A
 from podium.plans import deliveries as D
 from podium.plans import identity as ID
+from podium.plans import influence as IN
 from podium.plans import files as FL
 from podium.plans import history as H
 from podium.plans import incremental as INC
@@ -26,9 +27,11 @@ from podium.plans import keyapply as KA
 from podium.plans import keylog as K
 from podium.plans import load as L
 from podium.plans import quality as Q
+from podium.plans import recheck as RC
 from podium.plans import repair as RP
 from podium.plans import rules as R
 from podium.plans import tables as TB
+from podium.plans import withdrawal as W
 from podium.plans.reviews import reviewed_pairs
 from podium.session import ensure_checkpoint_dir, scratch_path
 from podium.sources import store
@@ -305,6 +308,12 @@ def violations_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.violations_by_country(load, R.registration_gate(flags))
 
 
+def rule_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations whose eligibility verdict on arrival no longer holds after later deliveries."""
+    ensure_checkpoint_dir(spark)
+    return RC.rule_recheck(read_workbooks(spark, data_dir), Sheets.read(spark, data_dir))
+
+
 def athlete_schedule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Athletes due in several events on one day, through their own entries or their teams'."""
     return R.schedule_conflicts(_load(spark, data_dir))
@@ -338,6 +347,11 @@ def quarantine_load(spark: SparkSession, data_dir: str, out_root: str | None = N
     return pub.tables.medals.select("event_id", "medal", "registration_id")
 
 
+def withdraw_workbook(spark: SparkSession, data_dir: str, source_file: str = "incoming/wb000000001.xlsx", out_root: str | None = None) -> DataFrame:
+    """Publish the load again without one workbook; every row that disappears, changes or appears because of that."""
+    return W.withdraw_workbook(spark, Sheets.read(spark, data_dir), source_file, out_root or scratch_path(spark, "published"))
+
+
 def load_workbook_files(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Load every workbook file whole or not at all; what became of each."""
     return FL.load_workbook_files(read_workbook_files(spark, data_dir), out_root or scratch_path(spark, "published"))
@@ -414,6 +428,12 @@ def daily_new_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.daily_new_registrations(Sheets.read(spark, data_dir).entry, read_workbooks(spark, data_dir))
 
 
+def workbook_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many medals would be lost or change hands or country without each workbook."""
+    ensure_checkpoint_dir(spark)
+    return IN.workbook_influence(read_workbooks(spark, data_dir), Sheets.read(spark, data_dir))
+
+
 def late_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.late_workbooks(read_workbooks(spark, data_dir))
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.model import DEFAULT_AS_OF, DEFAULT_BOUNDS, Bounds
+from podium.model import DEFAULT_AS_OF, DEFAULT_BOUNDS, PUBLISHED_TABLES, Bounds
 from podium.plans import analytics as A
 from podium.plans.quality import rejected_rows
 from podium.plans.rules import apply_policy, registration_gate, rule_flags
@@ -37,14 +37,24 @@ class Published:
     snapshot: str
     tables: TableSet
     violations: DataFrame
+    views: tuple[str, ...]
 
 
-def expose_views(tables: TableSet, as_of: _dt.date = DEFAULT_AS_OF) -> None:
-    """Register the four analytical views over published tables."""
-    A.athlete_ages(tables.athletes, as_of).createOrReplaceTempView("athlete_ages")
-    A.team_sizes(tables.teams, tables.memberships).createOrReplaceTempView("team_sizes")
-    A.gold_team_avg_age(tables, as_of).createOrReplaceTempView("gold_team_avg_age")
-    A.medal_table(A.medal_counts(A.medal_countries(tables))).createOrReplaceTempView("medal_table")
+def expose_views(tables: TableSet, as_of: _dt.date = DEFAULT_AS_OF, prefix: str = "") -> tuple[str, ...]:
+    """Register the four analytical views over published tables; their names, each with ``prefix``."""
+    frames = (A.athlete_ages(tables.athletes, as_of), A.team_sizes(tables.teams, tables.memberships),
+              A.gold_team_avg_age(tables, as_of), A.medal_table(A.medal_counts(A.medal_countries(tables))))
+    names = tuple(prefix + name for name in VIEW_NAMES)
+    for name, frame in zip(names, frames):
+        frame.createOrReplaceTempView(name)
+    return names
+
+
+def reopen(spark: SparkSession, snapshot: str, prefix: str = "", as_of: _dt.date = DEFAULT_AS_OF) -> Published:
+    """Open a published load from storage, with its views; an incomplete snapshot is refused."""
+    stored = store.read_snapshot(spark, snapshot)
+    tables = TableSet({name: stored[name] for name in PUBLISHED_TABLES})
+    return Published(snapshot, tables, stored["violations"], expose_views(tables, as_of, prefix))
 
 
 def load_workbooks(spark: SparkSession, sheets: Sheets, out_root: str, policy: str = "flag",
@@ -62,8 +72,4 @@ def load_workbooks(spark: SparkSession, sheets: Sheets, out_root: str, policy: s
     extra = {"violations": gate, "rejected_rows": rejected_rows(sheets, bounds)}
     if policy == "quarantine":
         extra["removed_registrations"] = gate
-    snap = store.publish(spark, {**tables, **extra}, out_root)
-    stored = store.read_snapshot(spark, snap)
-    published = TableSet({k: stored[k] for k in tables})
-    expose_views(published, as_of)
-    return Published(snap, published, stored["violations"])
+    return reopen(spark, store.publish(spark, {**tables, **extra}, out_root), as_of=as_of)

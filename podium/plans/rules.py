@@ -46,20 +46,31 @@ def rule_flags(load: Load, scope: tuple[str, ...] = ()) -> DataFrame:
             F.lit(None).cast("string").alias("athlete_category"), "n_members")
     )
     j = regs.join(events, [*scope, "event_id"]).join(lookup, [*scope, "participant_id", "kind"], "left")
+    return j.select(
+        *scope, "registration_id", "event_id", "participant_id", "kind",
+        F.coalesce("n_members", F.lit(0)).cast("long").alias("n_members"), "declared",
+        *[broken.alias(rule) for rule, broken in broken_rules().items()])
+
+
+def broken_rules() -> dict:
+    """Whether a registration breaks each rule, from its kind, the event's form, event_category and declared size,
+    and the participant's athlete_category or n_members."""
     size = F.coalesce(F.col("n_members"), F.lit(0))
     is_ind = F.col("kind") == "athlete"
     is_team = F.col("kind") == "team"
-    return j.select(
-        *scope, "registration_id", "event_id", "participant_id", "kind",
-        size.cast("long").alias("n_members"), "declared",
-        (is_ind & (F.col("form") != FORM_INDIVIDUAL)).alias("individual_form"),
-        (is_ind & F.col("athlete_category").isNotNull() & (F.col("event_category") != CATEGORY_MIXED)
-         & (F.col("event_category") != F.col("athlete_category"))).alias("category"),
-        (is_team & (F.col("form") == FORM_INDIVIDUAL)).alias("team_form"),
-        (is_team & (F.col("form") == FORM_PAIR) & (size != 2)).alias("pair_size"),
-        (is_team & (F.col("form") == FORM_TEAM) & F.col("declared").isNotNull()
-         & (size != F.col("declared"))).alias("team_size"),
-    )
+    return {
+        "individual_form": is_ind & (F.col("form") != FORM_INDIVIDUAL),
+        "category": (is_ind & F.col("athlete_category").isNotNull() & (F.col("event_category") != CATEGORY_MIXED)
+                     & (F.col("event_category") != F.col("athlete_category"))),
+        "team_form": is_team & (F.col("form") == FORM_INDIVIDUAL),
+        "pair_size": is_team & (F.col("form") == FORM_PAIR) & (size != 2),
+        "team_size": is_team & (F.col("form") == FORM_TEAM) & F.col("declared").isNotNull() & (size != F.col("declared")),
+    }
+
+
+def first_broken(rules: dict):
+    """The name of the first rule whose condition holds, in the order in which the gate checks them."""
+    return F.coalesce(*[F.when(rules[rule], F.lit(rule)) for rule in RULE_ORDER])
 
 
 def rule_violations(flags: DataFrame, rule: str) -> DataFrame:
@@ -100,11 +111,8 @@ def schedule_conflicts(load: Load) -> DataFrame:
 
 def registration_gate(flags: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """The first failing rule of each registration that fails any."""
-    first = F.lit(None).cast("string")
-    for rule in reversed(RULE_ORDER):
-        first = F.when(F.col(rule), F.lit(rule)).otherwise(first)
-    return flags.select(*scope, "registration_id", "event_id", "participant_id", first.alias("rule")).where(
-        F.col("rule").isNotNull())
+    return flags.select(*scope, "registration_id", "event_id", "participant_id",
+                        first_broken({rule: F.col(rule) for rule in RULE_ORDER}).alias("rule")).where(F.col("rule").isNotNull())
 
 
 class GateAborted(RuntimeError):

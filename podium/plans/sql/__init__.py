@@ -21,8 +21,11 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """The full statement for job ``name``: shared CTEs, then its SELECT."""
-    return "WITH\n" + _read("load_tables") + "\n" + _read(name)
+    """The full statement for job ``name``: shared CTEs, then its SELECT.
+
+    A statement about a second load repeats the shared CTEs at ``/* load_tables */``.
+    """
+    return with_tables(_read(name).replace("/* load_tables */", _read("load_tables")))
 
 
 def with_tables(select_sql: str) -> str:
