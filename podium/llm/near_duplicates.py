@@ -7,6 +7,10 @@ region neighbours agree on many hashes, in a sparse one on few, and no fixed
 bucket depth has to be chosen. Neighbours are candidates. Those whose signatures
 agree far too seldom are dropped; the others are confirmed on the full shingle
 sets.
+
+In a region with more sets than a row has neighbours, most of them are never next to
+each other. There each set is also compared with the most central ones, which joins
+the variants of a text to it, and then with all sets that are still in another group.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.llm.components import components
@@ -27,6 +31,12 @@ TREES = 20
 DEPTH = 6
 NEIGHBOURS = 3
 MIN_PREFIX = 1
+#: Central sets of each crowded run that all others of the run are compared with.
+LEADERS = 4
+#: Percent of a set's runs that must be crowded for it to have partners it hasn't met. Similar sets share the
+#: first hash in three of four trees; in less than 30 percent of 20 trees only one pair in 200,000 does.
+CROWDED_PERCENT = 30
+BLOCK = 1024
 #: Standard errors that a pair's estimated similarity may lie below the wanted one.
 MARGIN = 5.0
 
@@ -113,6 +123,66 @@ def forest_candidates(signatures: DataFrame, trees: int = TREES, depth: int = DE
     return found.union(across).where("tree is null").select("u", "v").distinct()
 
 
+def crowded_sets(sets: DataFrame, trees: int, depth: int, width: int) -> DataFrame:
+    """The runs of equal first hashes of every set that has too many neighbours in many trees: id, brief, tree, run."""
+    first = [F.expr(f"substring(signature, {1 + 4 * depth * k}, 4)") for k in range(trees)]
+    runs = sets.select("id", F.posexplode(F.array(*first)).alias("tree", "run"))
+    full = runs.groupBy("tree", "run").agg(F.count("*").alias("n")).where(F.col("n") > width + 1).drop("n")
+    crowded = runs.join(full, ["tree", "run"]).groupBy("id").agg(F.count("*").alias("n")).where(100 * F.col("n") >= CROWDED_PERCENT * trees).drop("n")
+    return sets.join(crowded, "id").select("id", "brief", F.posexplode(F.array(*first)).alias("tree", "run")).checkpoint()
+
+
+def leader_candidates(crowd: DataFrame) -> DataFrame:
+    """Pairs (u > v) of each crowded set with the most central ones of its runs.
+
+    A set is central if many others share its hashes, as with a text that all the others are variants of.
+    """
+    hashes = crowd.where("tree = 0").select("id", F.posexplode(F.transform(F.sequence(F.lit(1), F.length("brief")), lambda i: F.substring("brief", i, F.lit(1)))).alias("at", "hash"))
+    shared = hashes.join(hashes.groupBy("at", "hash").agg(F.count("*").alias("n")), ["at", "hash"])
+    runs = crowd.select("id", "tree", "run").join(shared.groupBy("id").agg(F.sum("n").alias("centre")), "id")
+    order = Window.partitionBy("tree", "run").orderBy(F.desc("centre"), "id")
+    leaders = runs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADERS).select("tree", "run", F.col("id").alias("leader"))
+    return runs.join(leaders, ["tree", "run"]).where("id <> leader").select(
+        F.greatest("id", "leader").alias("u"), F.least("id", "leader").alias("v")).distinct()
+
+
+def unseen_candidates(crowd: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """Pairs (u > v, votes) of crowded sets that share a first hash, are in different components and can be similar enough.
+
+    In every run, the sets outside its largest component are compared with all
+    others, in blocks, by their signatures.
+    """
+    placed = crowd.join(roots, crowd.id == roots.node, "left").select("id", "brief", "tree", "run", F.coalesce("root", "id").alias("root"))
+    sizes = placed.groupBy("tree", "run", "root").agg(F.count("*").alias("n")).groupBy("tree", "run").agg(
+        F.max_by("root", "n").alias("largest"), F.sum("n").alias("n"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
+    rows = placed.join(sizes, ["tree", "run"])
+
+    def blocks(rows: DataFrame, side: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK))
+        return rows.groupBy("tree", "run", block.alias(f"block_{side}")).agg(F.collect_list(F.struct("id", "root", "brief")).alias(side))
+
+    pairs = blocks(rows.where("root <> largest"), "a").join(blocks(rows, "b"), ["tree", "run"]).select("a", "b")
+    return pairs.mapInArrow(partial(_alike, least=least), "u long, v long, votes double").distinct()
+
+
+def _alike(parts: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    for part in batches(parts, 1):
+        (ids_a, roots_a, a), (ids_b, roots_b, b) = (
+            (ids.to_numpy(), roots.to_numpy(), np.frombuffer(b"".join(briefs.to_pylist()), np.uint8).reshape(len(ids), -1))
+            for ids, roots, briefs in (part.column(side).flatten().flatten() for side in "ab"))
+        for i in range(len(a)):
+            votes = (a[i] == b).mean(axis=1)
+            at = np.flatnonzero((votes >= least) & (roots_b != roots_a[i]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(ids_a[i], ids_b[at])), pa.array(np.minimum(ids_a[i], ids_b[at])), pa.array(votes[at])],
+                                             names=["u", "v", "votes"])
+
+
+def least_share(percent: int, hashes: int) -> float:
+    """The share of equal hashes below which a pair can't be similar enough."""
+    wanted = percent / 100
+    return wanted - MARGIN * (wanted * (1 - wanted) / hashes) ** 0.5
+
+
 def _likely(parts: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Pairs whose signatures agree in at least ``least`` of their hashes, with that share."""
     for part in batches(parts, 4096):
@@ -127,8 +197,7 @@ def likely_pairs(candidates: DataFrame, sets: DataFrame, percent: int, hashes: i
 
     ``sets`` has (id, brief), one byte of each of the ``hashes`` MinHash values.
     """
-    wanted = percent / 100
-    least = wanted - MARGIN * (wanted * (1 - wanted) / hashes) ** 0.5
+    least = least_share(percent, hashes)
     for side in ("u", "v"):
         candidates = candidates.join(sets.select(F.col("id").alias(side), F.col("brief").alias(f"brief_{side}")), side)
     return candidates.mapInArrow(partial(_likely, least=least), "u long, v long, votes double")
@@ -168,9 +237,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75, trees: int = TREES, dept
     same = ["n_shingles", "f", "g"]
     sets = (described.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
             .agg(F.min("doc_id").alias("id"), F.min("signature").alias("signature"), F.min("brief").alias("brief")).checkpoint())
-    candidates = forest_candidates(sets.select("id", "signature"), trees, depth, width)
+    crowd = crowded_sets(sets, trees, depth, width)
+    candidates = forest_candidates(sets.select("id", "signature"), trees, depth, width).union(leader_candidates(crowd)).distinct()
     candidates = likely_pairs(candidates, sets, percent, trees * depth)
-    roots = confirmed_components(candidates, source, partial(_confirm, percent=percent))
+    confirm = partial(_confirm, percent=percent)
+    roots = confirmed_components(candidates, source, confirm)
+    if not crowd.isEmpty():
+        unseen = unseen_candidates(crowd, roots, least_share(percent, trees * depth))
+        roots = components(roots.union(confirmed_components(unseen, source, confirm)).toDF("u", "v"))
     groups = (sets.join(roots, sets.id == roots.node, "left")
               .select(*same, F.coalesce("root", "id").alias("component")))
     return (described.drop("signature", "brief").join(groups, same, "left")

@@ -43,6 +43,43 @@ def test_groups_match_brute_force(spark):
     assert all(r.n_shingles == len(sets[i]) and r.kept == (i == root[i]) for i, r in got.items())
 
 
+def test_one_text_with_thousands_of_variants(spark):
+    """Every variant is linked with the text, but not with the other variants; a second group has lost its text and has few links."""
+    rng = np.random.default_rng(9)
+    texts = []
+    for prefix, edits in (("a", 2), ("b", 3)):
+        base = [f"{prefix}{i}" for i in range(104)]
+        group = [] if prefix == "b" else [base]
+        for _ in range(2000 if prefix == "a" else 300):
+            copy = list(base)
+            for at in rng.choice(np.arange(2, 20), edits, replace=False) * 5:
+                copy[at] = f"e{rng.integers(10**9)}"
+            group.append(copy)
+        texts += group
+    order = rng.permutation(len(texts))
+    docs = spark.createDataFrame([(int(i), " ".join(texts[k])) for i, k in enumerate(order)], "doc_id long, text string").repartition(6)
+    got = {int(order[r.doc_id]): r.component_id for r in near_duplicates(docs).collect()}
+    assert {got[k] for k in range(2001)} == {min(i for i, k in enumerate(order) if k <= 2000)}
+    lost = {k: shingles(" ".join(texts[k])) for k in range(2001, len(texts))}
+    root = {k: k for k in lost}
+
+    def find(k):
+        while root[k] != k:
+            k = root[k]
+        return k
+
+    for k, x in lost.items():
+        for m, y in lost.items():
+            if m < k and 100 * len(x & y) >= 75 * len(x | y):
+                root[find(k)] = find(m)
+    groups = {}
+    for k in lost:
+        groups.setdefault(find(k), []).append(k)
+    assert len(groups) > 1
+    place = {int(k): i for i, k in enumerate(order)}
+    assert all({got[k] for k in group} == {min(place[k] for k in group)} for group in groups.values())
+
+
 def test_odd_rows_stay_whole(odd_docs, no_docs):
     got = sorted((str(r.doc_id), r.n_shingles, r.component_id, r.kept) for r in near_duplicates(odd_docs).collect())
     assert len(got) == 10
