@@ -20,6 +20,22 @@ def test_marked_page():
     assert text_blocks(None) == text_blocks("") == text_blocks("<!-- <p>x</p>") == ([], False)
 
 
+def test_article_inside_an_element_named_like_surroundings():
+    page = ('<div class="page no-sidebar has-menu"><p>menu</p><article><p>Story</p><div class="sidebar">teaser</div></article>'
+            '<section class="comments"><article>a reader</article></section></div>')
+    assert text_blocks(page) == (["Story"], True)
+    assert text_blocks("<div class=menu>links</div><p>Story</p><!-- <article> -->") == (["Story"], False)
+
+
+def test_short_stories_under_long_menus(spark):
+    menu = "".join(f"<p>menu entry number {i}</p>" for i in range(40))
+    rows = [(i, f"http://h/{i}", f"{menu}<p>short story {i}</p><p>imprint</p>") for i in range(5)]
+    rows += [(10 + i, f"http://copies/{i}", "<p>one text</p><p>on many pages</p>") for i in range(4)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i: got[i] for i in (1, 2, 3)} == {i: f"short story {i}" for i in (1, 2, 3)}
+    assert {got[10 + i] for i in range(4)} == {"one text\non many pages"}
+
+
 def test_template_lines_go(spark):
     page = "<div>Our site</div><div>All news</div><p>Story {0} of {0}</p><p>More about {0} here</p><div>Made by us</div>"
     rows = [(i, f"http://a.example/news/{i % 7}/{i}?q=1", page.format(i)) for i in range(40)]
