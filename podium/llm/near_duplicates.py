@@ -10,7 +10,9 @@ sets.
 
 In a region with more sets than a row has neighbours, most of them are never next to
 each other. There each set is also compared with the most central ones, which joins
-the variants of a text to it, and then with all sets that are still in another group.
+the variants of a text to it. What is still in another group then is compared by
+signature with all others, and on the full sets with the most similar one, until no
+two groups join any more.
 """
 
 from __future__ import annotations
@@ -36,7 +38,9 @@ LEADERS = 4
 #: Percent of a set's runs that must be crowded for it to have partners it hasn't met. Similar sets share the
 #: first hash in three of four trees; in less than 30 percent of 20 trees only one pair in 200,000 does.
 CROWDED_PERCENT = 30
-BLOCK = 1024
+#: Runs of a set, the largest first, in which partners from other groups are sought: a similar set is in none of five in one of 1000 cases.
+SEARCHED_RUNS = 5
+BLOCK = 4096
 #: Standard errors that a pair's estimated similarity may lie below the wanted one.
 MARGIN = 5.0
 
@@ -124,12 +128,14 @@ def forest_candidates(signatures: DataFrame, trees: int = TREES, depth: int = DE
 
 
 def crowded_sets(sets: DataFrame, trees: int, depth: int, width: int) -> DataFrame:
-    """The runs of equal first hashes of every set that has too many neighbours in many trees: id, brief, tree, run."""
-    first = [F.expr(f"substring(signature, {1 + 4 * depth * k}, 4)") for k in range(trees)]
-    runs = sets.select("id", F.posexplode(F.array(*first)).alias("tree", "run"))
-    full = runs.groupBy("tree", "run").agg(F.count("*").alias("n")).where(F.col("n") > width + 1).drop("n")
-    crowded = runs.join(full, ["tree", "run"]).groupBy("id").agg(F.count("*").alias("n")).where(100 * F.col("n") >= CROWDED_PERCENT * trees).drop("n")
-    return sets.join(crowded, "id").select("id", "brief", F.posexplode(F.array(*first)).alias("tree", "run")).checkpoint()
+    """The runs of equal first hashes of every set that has too many neighbours in many trees, the largest first: id, brief, place, tree, run."""
+    first = F.array(*[F.expr(f"substring(signature, {1 + 4 * depth * k}, 4)") for k in range(trees)])
+    runs = sets.select("id", F.posexplode(first).alias("tree", "run"))
+    sizes = runs.groupBy("tree", "run").agg(F.count("*").alias("n"))
+    crowded = runs.join(sizes.where(F.col("n") > width + 1), ["tree", "run"]).groupBy("id").agg(
+        F.sort_array(F.collect_list(F.struct("n", "tree", "run")), asc=False).alias("runs")).where(100 * F.size("runs") >= CROWDED_PERCENT * trees)
+    return sets.select("id", "brief").join(crowded, "id").select("id", "brief", F.posexplode("runs").alias("place", "r")).select(
+        "id", "brief", "place", "r.tree", "r.run").checkpoint()
 
 
 def leader_candidates(crowd: DataFrame) -> DataFrame:
@@ -137,7 +143,7 @@ def leader_candidates(crowd: DataFrame) -> DataFrame:
 
     A set is central if many others share its hashes, as with a text that all the others are variants of.
     """
-    hashes = crowd.where("tree = 0").select("id", F.posexplode(F.transform(F.sequence(F.lit(1), F.length("brief")), lambda i: F.substring("brief", i, F.lit(1)))).alias("at", "hash"))
+    hashes = crowd.where("place = 0").select("id", F.posexplode(F.transform(F.sequence(F.lit(1), F.length("brief")), lambda i: F.substring("brief", i, F.lit(1)))).alias("at", "hash"))
     shared = hashes.join(hashes.groupBy("at", "hash").agg(F.count("*").alias("n")), ["at", "hash"])
     runs = crowd.select("id", "tree", "run").join(shared.groupBy("id").agg(F.sum("n").alias("centre")), "id")
     order = Window.partitionBy("tree", "run").orderBy(F.desc("centre"), "id")
@@ -147,12 +153,12 @@ def leader_candidates(crowd: DataFrame) -> DataFrame:
 
 
 def unseen_candidates(crowd: DataFrame, roots: DataFrame, least: float) -> DataFrame:
-    """Pairs (u > v, votes) of crowded sets that share a first hash, are in different components and can be similar enough.
+    """Pairs (u > v, votes) of crowded sets with the most similar one of another component, if it can be similar enough.
 
     In every run, the sets outside its largest component are compared with all
     others, in blocks, by their signatures.
     """
-    placed = crowd.join(roots, crowd.id == roots.node, "left").select("id", "brief", "tree", "run", F.coalesce("root", "id").alias("root"))
+    placed = crowd.where(F.col("place") < SEARCHED_RUNS).join(roots, crowd.id == roots.node, "left").select("id", "brief", "tree", "run", F.coalesce("root", "id").alias("root"))
     sizes = placed.groupBy("tree", "run", "root").agg(F.count("*").alias("n")).groupBy("tree", "run").agg(
         F.max_by("root", "n").alias("largest"), F.sum("n").alias("n"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
     rows = placed.join(sizes, ["tree", "run"])
@@ -170,11 +176,11 @@ def _alike(parts: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordB
         (ids_a, roots_a, a), (ids_b, roots_b, b) = (
             (ids.to_numpy(), roots.to_numpy(), np.frombuffer(b"".join(briefs.to_pylist()), np.uint8).reshape(len(ids), -1))
             for ids, roots, briefs in (part.column(side).flatten().flatten() for side in "ab"))
-        for i in range(len(a)):
-            votes = (a[i] == b).mean(axis=1)
-            at = np.flatnonzero((votes >= least) & (roots_b != roots_a[i]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(ids_a[i], ids_b[at])), pa.array(np.minimum(ids_a[i], ids_b[at])), pa.array(votes[at])],
-                                             names=["u", "v", "votes"])
+        votes = [np.where(roots_b != root, np.count_nonzero(row == b, axis=1), 0) for row, root in zip(a, roots_a)]
+        best, most = np.array([v.argmax() for v in votes], int), np.array([v.max() for v in votes]) / a.shape[1]
+        u, v = ids_a, ids_b[best]
+        yield pa.RecordBatch.from_arrays([pa.array(np.maximum(u, v)), pa.array(np.minimum(u, v)), pa.array(most)],
+                                         names=["u", "v", "votes"]).filter(pa.array(most >= least))
 
 
 def least_share(percent: int, hashes: int) -> float:
@@ -242,9 +248,12 @@ def near_duplicates(docs: DataFrame, percent: int = 75, trees: int = TREES, dept
     candidates = likely_pairs(candidates, sets, percent, trees * depth)
     confirm = partial(_confirm, percent=percent)
     roots = confirmed_components(candidates, source, confirm)
-    if not crowd.isEmpty():
+    joined = not crowd.isEmpty()
+    while joined:
         unseen = unseen_candidates(crowd, roots, least_share(percent, trees * depth))
-        roots = components(roots.union(confirmed_components(unseen, source, confirm)).toDF("u", "v"))
+        more = confirmed_components(unseen, source, confirm)
+        joined = not more.isEmpty()
+        roots = components(roots.union(more).toDF("u", "v")) if joined else roots
     groups = (sets.join(roots, sets.id == roots.node, "left")
               .select(*same, F.coalesce("root", "id").alias("component")))
     return (described.drop("signature", "brief").join(groups, same, "left")
