@@ -26,3 +26,16 @@ def name_key_py(s):
 @F.pandas_udf(StringType())
 def name_key(s: pd.Series) -> pd.Series:
     return s.map(name_key_py, na_action="ignore")
+
+
+def letters_key_py(s):
+    """Letters and digits only, without case and accents."""
+    if s is None:
+        return None
+    folded = unicodedata.normalize("NFD", unicodedata.normalize("NFD", s).casefold())
+    return "".join(c for c in folded if unicodedata.category(c)[0] in "LN")
+
+
+@F.pandas_udf(StringType())
+def letters_key(s: pd.Series) -> pd.Series:
+    return s.map(letters_key_py, na_action="ignore")

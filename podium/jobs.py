@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.cells import clean, parse_int
 from podium.functions.cells import participant_kind as kind_of
-from podium.model import DEFAULT_AS_OF, DEFAULT_DISCIPLINE, FOREIGN_KEYS
+from podium.model import DEFAULT_AS_OF, DEFAULT_DISCIPLINE, FOREIGN_KEYS, SHEET_COLUMNS, SHEET_TABLES
 from podium.operators import integrity as I
 from podium.plans import analytics as A
 from podium.plans import deliveries as D
@@ -30,12 +30,14 @@ from podium.plans import quality as Q
 from podium.plans import recheck as RC
 from podium.plans import repair as RP
 from podium.plans import rules as R
+from podium.plans import spellings as SP
 from podium.plans import tables as TB
 from podium.plans import withdrawal as W
 from podium.plans.reviews import reviewed_pairs
 from podium.session import ensure_checkpoint_dir, scratch_path
 from podium.sources import store
 from podium.sources.sheets import Sheets, read_identity_reviews, read_key_actions, read_workbook_files, read_workbooks
+from podium.sources.workbook import parse_workbooks
 
 
 def _load(spark: SparkSession, data_dir: str) -> TB.Load:
@@ -352,6 +354,21 @@ def withdraw_workbook(spark: SparkSession, data_dir: str, source_file: str = "in
     return W.withdraw_workbook(spark, Sheets.read(spark, data_dir), source_file, out_root or scratch_path(spark, "published"))
 
 
+def value_spellings(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The preferred spelling of every country and discipline; a load that uses only those is published, with its medal table."""
+    return SP.publish_preferred(spark, Sheets.read(spark, data_dir), out_root or scratch_path(spark, "published"))
+
+
+def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the four sheets of all workbook files, as text: sheet_table, source_file, row_no, column_name, value."""
+    rows = parse_workbooks(read_workbook_files(spark, data_dir), {sheet: SHEET_COLUMNS[table] for sheet, table in SHEET_TABLES.items()})
+    names = F.create_map(*[F.lit(x) for sheet, table in SHEET_TABLES.items() for x in (sheet, table)])
+    columns = F.create_map(*[x for sheet, table in SHEET_TABLES.items() for x in (F.lit(sheet), F.lit(SHEET_COLUMNS[table]))])
+    return rows.where("row_no is not null").select(
+        names[F.col("sheet")].alias("sheet_table"), "source_file", "row_no", F.inline(F.arrays_zip(columns[F.col("sheet")].alias("column_name"),
+                                                                                                  F.col("cells").alias("value"))))
+
+
 def load_workbook_files(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Load every workbook file whole or not at all; what became of each."""
     return FL.load_workbook_files(read_workbook_files(spark, data_dir), out_root or scratch_path(spark, "published"))
@@ -434,6 +451,14 @@ def workbook_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return IN.workbook_influence(read_workbooks(spark, data_dir), Sheets.read(spark, data_dir))
 
 
+def participants_between(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """About how many participants the workbooks delivered between any two days enter; the daily summaries are written to ``out_dir``."""
+    ensure_checkpoint_dir(spark)
+    out_dir = out_dir or scratch_path(spark, "daily-participants")
+    D.daily_participants(Sheets.read(spark, data_dir).entry, read_workbooks(spark, data_dir)).write.mode("errorifexists").parquet(out_dir)
+    return D.participants_between(spark.read.parquet(out_dir))
+
+
 def late_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.late_workbooks(read_workbooks(spark, data_dir))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.cells import participant_kind, utc_date
@@ -72,6 +72,42 @@ def daily_new_registrations(entry_sheet: DataFrame, workbooks: DataFrame) -> Dat
         "day", "n_entry_rows", F.coalesce("n_new_pairs", F.lit(0)).cast("long").alias("n_new_pairs"))
 
 
+#: Size of a summary as a power of two; its counts are off by less than one percent as a rule.
+SUMMARY_BITS = 14
+
+
+def daily_participants(entry_sheet: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """A summary (HyperLogLog sketch) of the participants in the valid entry rows of each delivery day: day, participants."""
+    days = workbooks.select("source_file", utc_date("received_at").alias("day"))
+    return entry_rows(entry_sheet).join(days, "source_file").groupBy("day").agg(
+        F.hll_sketch_agg("participant_id", F.lit(SUMMARY_BITS)).alias("participants"))
+
+
+def participants_between(daily: DataFrame) -> DataFrame:
+    """An estimate of the distinct participants for each pair of days: first_day, last_day, n_participants_est.
+
+    Summaries are merged for spans of 1, 2, 4, ... days with entries. Any range is
+    covered by two such spans, which may overlap, as merging counts nobody twice. So
+    a range takes one merge, however long it is.
+    """
+    # One row for each day.
+    numbered = daily.withColumn("i", F.row_number().over(Window.orderBy("day"))).checkpoint()
+    n_days, width = numbered.count(), 1
+    level = numbered.select("i", F.lit(1).alias("width"), "participants")
+    spans = level
+    while 2 * width <= n_days:
+        later = level.select((F.col("i") - width).alias("i"), F.col("participants").alias("later"))
+        level = level.join(later, "i").select("i", F.lit(2 * width).alias("width"), F.hll_union("participants", "later").alias("participants")).checkpoint()
+        spans, width = spans.union(level), 2 * width
+    ranges = numbered.select(F.col("day").alias("first_day"), "i", F.explode(F.sequence("i", F.lit(n_days))).alias("j")).withColumn(
+        "width", F.expr("int(shiftleft(1, int(floor(log2(j - i + 1)))))"))
+    start = spans.select("i", "width", F.col("participants").alias("a"))
+    end = spans.select((F.col("i") + F.col("width") - 1).alias("j"), "width", F.col("participants").alias("b"))
+    last = numbered.select(F.col("i").alias("j"), F.col("day").alias("last_day"))
+    return ranges.join(start, ["i", "width"]).join(end, ["j", "width"]).join(last, "j").select(
+        "first_day", "last_day", F.hll_sketch_estimate(F.hll_union("a", "b")).cast("double").alias("n_participants_est"))
+
+
 def late_workbooks(workbooks: DataFrame) -> DataFrame:
     """Workbooks overtaken by later-named files delivered earlier.
 

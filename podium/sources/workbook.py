@@ -99,13 +99,14 @@ def read_sheet_rows(content: bytes, sheet: str, columns: list[str]):
     from_1904 = settings is not None and settings.get("date1904") in ("1", "true")
     epoch = _dt.datetime(1904, 1, 1) if from_1904 else _EPOCH
     header = None
-    header_row = None
+    header_row = r = 0
     for _, row in ET.iterparse(z.open(paths[sheet])):
         if row.tag != f"{{{_NS['m']}}}row":
             continue
-        cells = {}
+        cells, col = {}, 0
         for c in row.iterfind("m:c", _NS):
-            col = _col_index(_REF.match(c.get("r")).group(1))
+            # References are optional: a cell without one follows the cell before it, and so does a row.
+            col = _col_index(_REF.match(c.get("r")).group(1)) if c.get("r") else col + 1
             t = c.get("t")
             if t == "inlineStr":
                 is_ = c.find("m:is", _NS)
@@ -125,7 +126,7 @@ def read_sheet_rows(content: bytes, sheet: str, columns: list[str]):
             if val == "":
                 val = None
             cells[col] = val
-        r = int(row.get("r"))
+        r = int(row.get("r") or r + 1)
         if header is None:
             header = {name: col for col, name in cells.items() if name is not None}
             header_row = r
@@ -193,7 +194,8 @@ def parse_workbooks(files: DataFrame, sheets: dict[str, list[str]]) -> DataFrame
                         for rows in batched(read_sheet_rows(content, sheet, sheets[sheet]), 1 << 14):
                             yield pd.DataFrame([(name, sheet, r[0], list(r[1:])) for r in rows], columns=names)
                         yield pd.DataFrame([(name, sheet, None, None)], columns=names)
-                except (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, KeyError):
+                except (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError, KeyError, ValueError, TypeError, IndexError, AttributeError, OverflowError, NotImplementedError, RuntimeError):
+                    # Any part of a workbook may be damaged; one such file must not stop the others.
                     yield pd.DataFrame([(name, None, None, None)], columns=names)
 
     return files.select("source_file", "content").mapInPandas(parse, _PARSED)

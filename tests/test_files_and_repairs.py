@@ -1,6 +1,8 @@
 """Loads from workbook files, repaired rows and the quality of identity links."""
 
+import io
 import os
+import zipfile
 
 import pytest
 
@@ -12,6 +14,7 @@ from podium.plans.analytics import medal_countries, medal_counts, medal_table
 from podium.plans.rules import registration_gate, rule_flags
 from podium.sources import store
 from podium.sources.sheets import Sheets
+from podium.sources.workbook import parse_workbooks
 
 
 def test_each_file_loads_as_it_would_alone(spark, data_root, tmp_path):
@@ -43,6 +46,40 @@ def test_files_that_are_no_workbooks(spark, tmp_path):
         (name, "unreadable", None, None, None, None, None, None) for name in "ab"}
 
 
+def made_up_workbook(rows: str) -> bytes:
+    """A made-up XLSX workbook whose only sheet, LesInscriptions, has the given rows."""
+    main, rel = "http://schemas.openxmlformats.org/spreadsheetml/2006/main", "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    parts = {
+        "xl/workbook.xml": f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets><sheet name="LesInscriptions" r:id="a"/></sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                                      '<Relationship Id="a" Target="s.xml"/></Relationships>',
+        "xl/s.xml": f'<worksheet xmlns="{main}"><sheetData>{rows}</sheetData></worksheet>'}
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        for name, text in parts.items():
+            z.writestr(name, text)
+    return out.getvalue()
+
+
+def test_cells_without_references_and_damaged_values(spark):
+    head = '<row><c t="str"><v>numIn</v></c><c t="str"><v>numEp</v></c></row>'
+    books = {
+        "plain": head + '<row><c><v>7</v></c><c><v>1</v></c></row><row r="5"><c r="B5"><v>2</v></c></row><row><c/><c><v>3</v></c></row>',
+        "number": head + "<row><c><v>seven</v></c></row>", "string": head + '<row><c t="s"><v>9</v></c></row>',
+        "reference": head + '<row><c r="?"><v>1</v></c></row>'}
+    files = spark.createDataFrame([(k, bytearray(made_up_workbook(v))) for k, v in books.items()], "source_file string, content binary")
+    got = parse_workbooks(files, {"LesInscriptions": ["numIn", "numEp"]}).collect()
+    assert [(r.row_no, r.cells) for r in got if r.source_file == "plain" and r.row_no] == [(1, ["7", "1"]), (4, [None, "2"]), (5, [None, "3"])]
+    assert {r.source_file for r in got if r.sheet is None} == {"number", "string", "reference"}
+
+
+def test_scan_lists_every_cell(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    cells = jobs.workbook_scan(spark, folder)
+    assert cells.groupBy("sheet_table").count().count() == 4
+    assert cells.where("column_name = 'numIn' and value is not null").count() > 0
+
+
 def _sheets(spark, athletes=(), events=(), entries=(), results=()):
     names = {"athlete": ("numSp nomSp prenomSp pays categorieSp dateNaisSp numEq", athletes),
              "event": ("numEp nomEp formeEp nomDi categorieEp nbSportifsEp dateEp", events),
