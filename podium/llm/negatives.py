@@ -28,7 +28,7 @@ from podium.session import ensure_checkpoint_dir
 POSITIVES = 5
 NEGATIVES = 5
 SCALE = 256
-#: Vectors that the codebooks are trained on.
+#: About how many vectors the codebooks are trained on, chosen by a hash of their ids.
 SAMPLE = 20_000
 #: Rows that a cell should hold on average; larger cells are cut into blocks of about BLOCK rows.
 CELL = 4096
@@ -188,8 +188,11 @@ class NegativeMiner:
     def __init__(self, rows: DataFrame, sample: int = SAMPLE):
         """``rows`` has vec_id, label and vector, packed."""
         spark = rows.sparkSession
-        taken = rows.select("vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()["vector"]
-        size = max(2, min(MOST_CODEWORDS, round((rows.count() / CELL) ** 0.5)))
+        n = rows.count()
+        taken = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(max(n, sample))) < sample).select("vector").toPandas()["vector"]
+        if not len(taken):
+            taken = rows.select("vector").limit(1).toPandas()["vector"]
+        size = max(2, min(MOST_CODEWORDS, round((n / CELL) ** 0.5)))
         books = [codebook(h, size) for h in _halves(_matrix([bytes(x) for x in taken], len(taken)))]
         shared = spark.sparkContext.broadcast(books)
         assigned = rows.mapInArrow(lambda parts: _assign(parts, shared), "vec_id long, label int, vector binary, a int, b int, far_a double, far_b double").checkpoint()
