@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns a DataFrame; ``run``
 writes it as Parquet in the shared scratch folder and hands the reread table to
-the next stage. All but the last return the columns of ``documents``.
+the next stage. All but the last return the columns of ``documents``, further ones
+included. Documents without text fail the quality rules; rows that repeat a doc_id
+are judged alike, and one without doc_id is never a copy of another.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from podium.session import scratch_path
 
 def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id isn't in ``found``; rows without doc_id stay."""
-    return docs.join(found.select(F.col("doc_id").alias("found_id")).distinct(), F.col("doc_id") == F.col("found_id"), "left_anti")
+    ids = found.select(F.col("doc_id").alias("found_id")).distinct()
+    return docs.join(ids, docs["doc_id"] == ids["found_id"], "left_anti")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,9 +49,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents chosen for the training mix, with the number of copies of each."""
+    """The documents chosen for the training mix, with domain and copies in place of any columns of these names."""
     chosen = mix_sources(docs, document_domain(), MIX_WEIGHTS).select(F.col("doc_id").alias("chosen_id"), "domain", "copies")
-    return docs.join(chosen, F.col("doc_id") == F.col("chosen_id")).select(docs["*"], chosen["domain"], chosen["copies"])
+    kept = [docs[c] for c in docs.columns if c.lower() not in ("domain", "copies")]
+    return docs.join(chosen, docs["doc_id"] == chosen["chosen_id"]).select(*kept, chosen["domain"], chosen["copies"])
 
 
 STAGES = [
