@@ -5,7 +5,7 @@ import pytest
 
 from podium.llm.components import components
 from podium.llm.near_duplicates import near_duplicates
-from podium.llm.passages import compact_windows, remove_passages, repeated_passages
+from podium.llm.passages import common_passages, compact_windows, remove_passages, repeated_passages
 
 
 def shingles(text):
@@ -150,3 +150,48 @@ def test_passage_next_to_a_phrase_from_elsewhere(spark):
 def test_passages_of_odd_rows(odd_docs, no_docs):
     assert repeated_passages(odd_docs).count() == 0 and repeated_passages(no_docs).count() == 0
     assert remove_passages(odd_docs, repeated_passages(odd_docs)).count() == 10
+
+
+def test_pairs_are_judged_alike_alone_and_together():
+    rng = np.random.default_rng(3)
+    xs, ys, at, at_y = [], [], [], []
+    for _ in range(300):
+        before, after, before_y, after_y = rng.integers(0, 40, 4)
+        passage = rng.integers(0, 2**32, rng.integers(20, 80), dtype=np.uint32)
+        copy = np.where(rng.random(len(passage)) < rng.choice([0, 0.05, 0.3]), 7, passage).astype(np.uint32)
+        centre = int(rng.integers(len(passage)))
+        copy[centre] = passage[centre]
+        around = [rng.integers(0, 60, n, dtype=np.uint32) for n in (before, after, before_y, after_y)]
+        xs.append(np.concatenate((around[0], passage, around[1])))
+        ys.append(np.concatenate((around[2], copy, around[3])))
+        at.append(before + centre), at_y.append(before_y + centre)
+    at, at_y = np.array(at), np.array(at_y)
+    together = common_passages(xs, ys, at, at_y, 50, 0.75)
+    assert together == [common_passages([x], [y], at[i:i + 1], at_y[i:i + 1], 50, 0.75)[0] for i, (x, y) in enumerate(zip(xs, ys))]
+    assert 50 < sum(f is not None for f in together) < 250
+    for i, f in enumerate(together):
+        if f:
+            assert f[0] <= at[i] < f[1] and f[1] - f[0] >= 50 and f[4] >= 0.75
+            assert np.isin(xs[i][[f[0], f[1] - 5]], ys[i][f[2]:f[3] - 4]).all()
+
+
+def test_recall_of_edited_passages(spark):
+    """Made-up passages of 50 to 80 words with one to three words changed, as far as they stay similar over 50 words."""
+    rng = np.random.default_rng(4)
+    rows, similar = [], set()
+    for i in range(600):
+        passage = rng.integers(0, 10**8, rng.integers(50, 81))
+        copy = passage.copy()
+        changed = rng.choice(len(copy), 1 + i % 3, replace=False)
+        copy[changed] = rng.integers(0, 10**8, len(changed))
+        same = np.cumsum([0] + [(passage[k:k + 5] == copy[k:k + 5]).all() for k in range(len(copy) - 4)])
+        if any((same[end] - same[start]) / (2 * (end - start) - (same[end] - same[start])) >= 0.75
+               for start in range(len(same)) for end in range(start + 46, len(same))):
+            similar.add(i + 1000)
+        for doc_id, middle in ((i, passage), (i + 1000, copy)):
+            words = np.concatenate((rng.integers(0, 10**8, 50), middle, rng.integers(0, 10**8, 70)))
+            rows.append((doc_id, " ".join(f"w{w}" for w in words)))
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.doc_id == r.earlier_id + 1000 for r in found)
+    missed = similar - {r.doc_id for r in found}
+    assert len(similar) > 300 and len(missed) <= 0.1 * len(similar)
