@@ -26,11 +26,13 @@ from podium.plans import incremental as INC
 from podium.plans import keyapply as KA
 from podium.plans import keylog as K
 from podium.plans import load as L
+from podium.plans import merging as M
 from podium.plans import quality as Q
 from podium.plans import recheck as RC
 from podium.plans import repair as RP
 from podium.plans import rules as R
 from podium.plans import spellings as SP
+from podium.plans import startlists as ST
 from podium.plans import tables as TB
 from podium.plans import withdrawal as W
 from podium.plans.reviews import reviewed_pairs
@@ -349,6 +351,18 @@ def quarantine_load(spark: SparkSession, data_dir: str, out_root: str | None = N
     return pub.tables.medals.select("event_id", "medal", "registration_id")
 
 
+def start_lists(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Numbered participants of every event, without entries that break an eligibility rule."""
+    out_root = out_root or scratch_path(spark, "published")
+    return ST.start_lists(L.load_workbooks(spark, Sheets.read(spark, data_dir), out_root, policy="quarantine").tables)
+
+
+def merge_identities(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publish a load in which every person has one athlete id; the persons merged and what they hold now."""
+    return M.merge_identities(spark, Sheets.read(spark, data_dir), read_identity_reviews(spark, data_dir),
+                              out_root or scratch_path(spark, "published"))
+
+
 def withdraw_workbook(spark: SparkSession, data_dir: str, source_file: str = "incoming/wb000000001.xlsx", out_root: str | None = None) -> DataFrame:
     """Publish the load again without one workbook; every row that disappears, changes or appears because of that."""
     return W.withdraw_workbook(spark, Sheets.read(spark, data_dir), source_file, out_root or scratch_path(spark, "published"))

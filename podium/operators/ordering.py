@@ -39,7 +39,7 @@ def row_bucket(row_no="row_no", width: int = BUCKET_ROWS) -> Column:
     return F.floor(col / F.lit(width)).cast("long")
 
 
-def dense_number(df: DataFrame, order, buckets, out: str = "n", start: int = 1) -> DataFrame:
+def dense_number(df: DataFrame, order, buckets, out: str = "n", start: int = 1, groups=()) -> DataFrame:
     """Number rows ``start, start+1, ...`` in ``order``, like a global row_number.
 
     A global ``row_number()`` sorts every row in one task. Here rows are split
@@ -49,10 +49,11 @@ def dense_number(df: DataFrame, order, buckets, out: str = "n", start: int = 1)
     per bucket) get running offsets, which are joined back. The locally
     numbered rows are checkpointed once to the shared checkpoint folder, so
     both uses read them instead of recomputing the input. Order keys must be
-    unique per row.
+    unique per row. With ``groups``, a list of columns, each of their values is
+    numbered on its own.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order]
-    bucket_names = []
+    bucket_names = list(groups)
     cols = []
     for i, b in enumerate(buckets):
         name = b if isinstance(b, str) else f"_b{i}"
@@ -65,7 +66,7 @@ def dense_number(df: DataFrame, order, buckets, out: str = "n", start: int = 1)
     local = withb.withColumn("_rn", F.row_number().over(within)).checkpoint(eager=True)
     counts = local.groupBy(*bucket_names).agg(F.max("_rn").alias("_cnt"))
     # One row per bucket: a single ordered pass over this small table is cheap.
-    running = Window.orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
+    running = Window.partitionBy(*groups).orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*bucket_names, F.coalesce(F.sum("_cnt").over(running), F.lit(0)).alias("_off"))
     numbered = local.join(offsets, bucket_names).withColumn(
         out, (F.col("_rn") + F.col("_off") + F.lit(start - 1)).cast("long"))
