@@ -96,14 +96,17 @@ def _latest(updates: DataFrame, keys) -> DataFrame:
 def stream_entry_counts(entries: DataFrame, updates: str, checkpoint: str) -> DataFrame:
     """Running entry rows and distinct participants per event.
 
-    State is kept per (event, participant) pair, so the mass event is spread
-    over many state keys and partitions instead of one.
+    The state is a table of the entry rows that each batch adds per (event,
+    participant) pair. A batch costs only its own rows, however many pairs
+    came before, and the mass event is spread over many keys.
     """
-    per_pair = entry_rows(entries).groupBy("event_id", "participant_id").agg(F.count(F.lit(1)).alias("n"))
-    _run(per_pair.writeStream.outputMode("update").foreachBatch(
-        lambda df, i: _append_updates(df, i, updates)), checkpoint)
-    spark = entries.sparkSession
-    current = _latest(spark.read.parquet(updates), ["event_id", "participant_id"])
+    pair = ["event_id", "participant_id"]
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        _append_updates(entry_rows(df).groupBy(*pair).agg(F.count(F.lit(1)).alias("n")), batch_id, updates)
+
+    _run(entries.writeStream.foreachBatch(on_batch), checkpoint)
+    current = entries.sparkSession.read.parquet(updates).groupBy(*pair).agg(F.sum("n").alias("n"))
     return current.groupBy("event_id").agg(F.sum("n").cast("long").alias("n_entry_rows"),
                                            F.count(F.lit(1)).alias("n_participants"))
 
