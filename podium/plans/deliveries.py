@@ -14,6 +14,9 @@ from podium.operators.ordering import dense_number
 from podium.plans.tables import Load, entry_rows
 from podium.sources.sheets import Sheets
 
+#: Size of a summary as a power of two; its counts are off by less than one percent as a rule.
+SUMMARY_BITS = 14
+
 
 def lost_medals(load: Load) -> DataFrame:
     """Medal cells dropped because an earlier row already gave that event's colour."""
@@ -51,14 +54,15 @@ def participant_load(load: Load) -> DataFrame:
         F.coalesce("n_medals", F.lit(0)).cast("long").alias("n_medals"))
 
 
-def approx_event_participants(entry_sheet: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct participants per event from HyperLogLog++ sketches.
+def approx_event_participants(entry_sheet: DataFrame, bits: int = SUMMARY_BITS) -> DataFrame:
+    """Estimated distinct participants per event from HyperLogLog sketches of at most ``2 ** bits`` counters.
 
     Sketches merge map-side, so the mass event costs one small sketch per
-    partition rather than a shuffle of its participants.
+    partition rather than a shuffle of its participants. A sketch grows with its
+    event, so many small events need little memory.
     """
     return entry_rows(entry_sheet).groupBy("event_id").agg(
-        F.approx_count_distinct("participant_id", rsd).cast("double").alias("n_participants_est"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("participant_id", F.lit(bits))).cast("double").alias("n_participants_est"))
 
 
 def daily_new_registrations(entry_sheet: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -72,8 +76,6 @@ def daily_new_registrations(entry_sheet: DataFrame, workbooks: DataFrame) -> Dat
         "day", "n_entry_rows", F.coalesce("n_new_pairs", F.lit(0)).cast("long").alias("n_new_pairs"))
 
 
-#: Size of a summary as a power of two; its counts are off by less than one percent as a rule.
-SUMMARY_BITS = 14
 
 
 def daily_participants(entry_sheet: DataFrame, workbooks: DataFrame) -> DataFrame:

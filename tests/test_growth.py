@@ -3,10 +3,15 @@
 import os
 
 from podium.model import sheet_schema
+from podium.plans.deliveries import approx_event_participants
 from podium.session import scratch_path
 from podium.streaming.jobs import sheet_stream, stream_entry_counts
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _entries(spark, rows):
     return spark.createDataFrame([("a.xlsx", i, p, e) for i, (p, e) in enumerate(rows, 1)], sheet_schema("entry_sheet"))
 
@@ -21,3 +26,11 @@ def test_entry_counts_add_up_over_batches_and_restarts(spark):
     assert sorted(map(tuple, found.collect())) == [(7, 5, 3), (8, 1, 1)]
     # All that a batch keeps is its own rows of the log.
     assert not os.path.exists(os.path.join(checkpoint.removeprefix("file:"), "state"))
+
+
+def test_estimates_of_small_events_need_no_full_sketch(spark):
+    rows = [(str(p), "1") for p in range(5000)] + [(str(p % 7), "2") for p in range(50)]
+    found = approx_event_participants(_entries(spark, rows))
+    got = {r.event_id: r.n_participants_est for r in found.collect()}
+    assert abs(got[1] - 5000) <= 250 and got[2] == 7
+    assert "hll_sketch_agg" in _plan(found)
