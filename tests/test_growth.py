@@ -4,6 +4,7 @@ import os
 
 from podium.model import sheet_schema
 from podium.plans.deliveries import approx_event_participants
+from podium.plans.quality import conflicting_rows
 from podium.session import scratch_path
 from podium.streaming.jobs import sheet_stream, stream_entry_counts
 
@@ -34,3 +35,10 @@ def test_estimates_of_small_events_need_no_full_sketch(spark):
     got = {r.event_id: r.n_participants_est for r in found.collect()}
     assert abs(got[1] - 5000) <= 250 and got[2] == 7
     assert "hll_sketch_agg" in _plan(found)
+
+
+def test_conflicts_are_found_without_copies_of_the_rows(spark):
+    rows = [("1", "x", None), ("1", "x", "b"), ("2", "x", None), ("2", "x", None), ("3", "x", "b"), ("3", "X", "b"), ("3", None, "b")]
+    found = conflicting_rows(spark.createDataFrame(rows, "id string, u string, v string").withColumnRenamed("id", "key"), "key", ["u", "v"])
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 2, ["v"]), (3, 3, 3, ["u"])]
+    assert "Expand" not in _plan(found)
