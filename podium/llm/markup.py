@@ -36,13 +36,12 @@ def _names(attributes: str) -> set[str]:
     return {w for m in _NAMED.finditer(attributes) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())}
 
 
-def text_blocks(html: str | None, marks: bool = True) -> tuple[list[str], bool]:
-    """Blocks in page order without hidden parts and marked surroundings, and whether the page marks its main text.
+def page_blocks(html: str | None) -> list[tuple[bool, str]]:
+    """Blocks in page order without hidden parts and marked surroundings, each with whether the page marks it as main text.
 
-    If a page has ``article`` or ``main`` elements with text, only their blocks
-    are returned, unless ``marks`` is false. If they only stand inside elements that
-    are named like surroundings, the names of those are ignored. Character references
-    are decoded, white space is one space.
+    If ``article`` and ``main`` elements only stand inside elements that are named
+    like surroundings, the names of those are ignored. Character references are
+    decoded, white space is one space.
     """
     html = html or ""
     blocks = _scan(html, _NAMES)
@@ -50,6 +49,15 @@ def text_blocks(html: str | None, marks: bool = True) -> tuple[list[str], bool]:
         # Outside the main text everything is dropped anyway, if there turns out to be one.
         again = _scan(html, _OTHER)
         blocks = again if any(inside for inside, _ in again) else blocks
+    return blocks
+
+
+def text_blocks(html: str | None, marks: bool = True) -> tuple[list[str], bool]:
+    """The texts of ``page_blocks``, and whether the page marks its main text.
+
+    If it does, only that is returned, unless ``marks`` is false.
+    """
+    blocks = page_blocks(html)
     marked = marks and any(inside for inside, _ in blocks)
     return [text for inside, text in blocks if inside or not marked], marked
 

@@ -50,6 +50,18 @@ def test_template_lines_go(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_marked_articles_are_compared_too(spark):
+    """A line of the template that slipped into one article goes; a paragraph that articles share stays."""
+    page = "<div>Read us daily</div><article><h1>Story {0}</h1><p>A shared paragraph</p><p>More about {0} here</p>{1}</article>"
+    rows = [(i, f"http://a.example/{i}", page.format(i, "<p>Read us daily</p>" if i == 4 else "")) for i in range(1, 9)]
+    rows += [(20 + i, f"http://b.example/{i}", f"<article></article><div>Our site</div><p>Story number {i}</p>") for i in range(3)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for parts in (1, 6):
+        got = {r.page_id: r.text for r in extract_text(pages.repartition(parts)).collect()}
+        assert got == {i: f"Story {i}\nA shared paragraph\nMore about {i} here" for i in range(1, 9)} | {
+            20 + i: f"Story number {i}" for i in range(3)}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     def length(a, b):
         best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
