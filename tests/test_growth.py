@@ -3,8 +3,10 @@
 import os
 
 from podium.model import sheet_schema
+from podium.operators.ordering import dense_number
 from podium.plans.deliveries import approx_event_participants
 from podium.plans.quality import conflicting_rows
+from podium.plans.tables import all_registrations
 from podium.session import scratch_path
 from podium.streaming.jobs import sheet_stream, stream_entry_counts
 
@@ -42,3 +44,16 @@ def test_conflicts_are_found_without_copies_of_the_rows(spark):
     found = conflicting_rows(spark.createDataFrame(rows, "id string, u string, v string").withColumnRenamed("id", "key"), "key", ["u", "v"])
     assert sorted(map(tuple, found.collect())) == [(1, 2, 2, ["v"]), (3, 3, 3, ["u"])]
     assert "Expand" not in _plan(found)
+
+
+def test_registrations_are_numbered_without_the_names_of_workbooks(spark, monkeypatch):
+    """Names that sort unlike their length, gaps in row_no, a medallist without an entry, and repeated pairs."""
+    entries = [("b.xlsx", 5, "1001", "7"), ("b.xlsx", 900, "1002", "7"), ("a10.xlsx", 3, "1002", "7"), ("a10.xlsx", 70, "1", "8"), ("a9.xlsx", 1, "1", "7")]
+    results = [("a9.xlsx", 4, "7", "1003", "1002", "1004"), ("a10.xlsx", 9, "8", "1005", "1", None)]
+    numbered = []
+    monkeypatch.setattr("podium.plans.tables.dense_number", lambda df, *a, **k: numbered.append(df) or dense_number(df, *a, **k))
+    found = all_registrations(spark.createDataFrame(entries, sheet_schema("entry_sheet")), spark.createDataFrame(results, sheet_schema("result_sheet")))
+    got = sorted((r.registration_id, r.participant_id, r.event_id, r.backfilled) for r in found.collect())
+    assert got == [(1, 1002, 7, False), (2, 1, 8, False), (3, 1, 7, False), (4, 1001, 7, False),
+                   (5, 1005, 8, True), (6, 1003, 7, True), (7, 1004, 7, True)]
+    assert "source_file" not in numbered[0].columns and "SortAggregate" not in _plan(numbered[0])
