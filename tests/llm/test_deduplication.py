@@ -147,6 +147,22 @@ def test_passage_next_to_a_phrase_from_elsewhere(spark):
     assert len(found) >= 299 and all(r.doc_id == r.earlier_id + 1000 for r in found)
 
 
+def test_copies_around_a_notice_that_all_texts_hold(spark):
+    """Made-up texts in which 40 words of every copied passage stand in hundreds of other texts too."""
+    rng = np.random.default_rng(21)
+    words = lambda n: [f"w{x}" for x in rng.integers(0, 10**8, n)]
+    notice, texts = words(40), []
+    for i in range(600):
+        before, after = words(5), words(5)
+        texts += [words(30) + before + notice + after + words(30) for _ in range(2 if i % 3 == 0 else 1)]
+    order = rng.permutation(len(texts))
+    place = {int(k): i for i, k in enumerate(order)}
+    docs = spark.createDataFrame([(i, " ".join(texts[k])) for i, k in enumerate(order)], "doc_id long, text string").repartition(5)
+    pairs = [sorted((place[k], place[k + 1])) for k in range(0, len(texts), 4)]
+    found = {r.doc_id: (r.first_word, r.end_word, r.earlier_id) for r in repeated_passages(docs).collect()}
+    assert found == {later: (30, 80, earlier) for earlier, later in pairs}
+
+
 def test_passages_of_odd_rows(odd_docs, no_docs):
     assert repeated_passages(odd_docs).count() == 0 and repeated_passages(no_docs).count() == 0
     assert remove_passages(odd_docs, repeated_passages(odd_docs)).count() == 10
