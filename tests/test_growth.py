@@ -1,15 +1,21 @@
 """Steps whose cost must follow their input, on rows built here."""
 
+import datetime as dt
 import os
 
-from podium.model import sheet_schema
+from podium.model import DEFAULT_BOUNDS, sheet_schema
 from podium.operators.ordering import dense_number
 from podium.plans.deliveries import approx_event_participants
 from podium.plans.quality import conflicting_rows
-from podium.plans.tables import all_registrations
+from podium.plans.rules import schedule_conflicts
+from podium.plans.tables import Load, all_registrations
 from podium.session import scratch_path
+from podium.sources.sheets import Sheets
 from podium.streaming.jobs import sheet_stream, stream_entry_counts
 
+#: Athlete ids start here.
+BASE = DEFAULT_BOUNDS.athlete_lo
+
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -57,3 +63,17 @@ def test_registrations_are_numbered_without_the_names_of_workbooks(spark, monkey
     assert got == [(1, 1002, 7, False), (2, 1, 8, False), (3, 1, 7, False), (4, 1001, 7, False),
                    (5, 1005, 8, True), (6, 1003, 7, True), (7, 1004, 7, True)]
     assert "source_file" not in numbered[0].columns and "SortAggregate" not in _plan(numbered[0])
+
+
+def test_schedule_conflicts_need_no_numbers(spark, monkeypatch):
+    """An own entry, one through a team, a medal without an entry, and a repeated entry."""
+    athletes = [("a.xlsx", i, {"numSp": str(a), "numEq": "5"}) for i, a in enumerate((BASE + 1, BASE + 2), 1)]
+    events = [("a.xlsx", i, {"numEp": str(e), "nomEp": "e", "formeEp": "individuelle", "nomDi": "d", "categorieEp": "mixte", "dateEp": day})
+              for i, (e, day) in enumerate(((7, "2026-02-01"), (8, "2026-02-01"), (9, "2026-02-02")), 1)]
+    entries = [("a.xlsx", i, {"numIn": p, "numEp": e}) for i, (p, e) in enumerate(((str(BASE + 1), "7"), (str(BASE + 1), "7"), ("5", "8"), (str(BASE + 2), "9")), 1)]
+    results = [("a.xlsx", 1, {"numEp": "7", "gold": str(BASE + 2)})]
+    sheets = [spark.createDataFrame([{"source_file": f, "row_no": n, **cells} for f, n, cells in rows], sheet_schema(name))
+              for name, rows in (("athlete_sheet", athletes), ("event_sheet", events), ("entry_sheet", entries), ("result_sheet", results))]
+    monkeypatch.setattr("podium.plans.tables.dense_number", None)
+    found = schedule_conflicts(Load(Sheets(*sheets))).collect()
+    assert sorted(map(tuple, found)) == [(a, dt.date(2026, 2, 1), 2, [7, 8]) for a in (BASE + 1, BASE + 2)]
