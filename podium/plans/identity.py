@@ -214,10 +214,10 @@ class IdentityModel:
                                            "threshold double, expected_matches double")
 
 
-def _variant_levels(rows: DataFrame) -> DataFrame:
+def _variant_levels(rows: DataFrame, first: DataFrame | None = None) -> DataFrame:
     """Each distinct row of an id compared with the id's first row: state per field."""
     keys = key_columns()
-    first = first_per_key(rows, "athlete_id", keep=keys)
+    first = first_per_key(rows, "athlete_id", keep=keys) if first is None else first
     variants = rows.select("athlete_id", *keys).distinct()
     cmp = variants.alias("b").join(first.alias("a"), "athlete_id")
     same = F.lit(True)
@@ -236,7 +236,9 @@ def learn(rows: DataFrame, train_ids: DataFrame | None = None) -> IdentityModel:
     only those numbers reach the driver.
     """
     keys = key_columns()
-    levels = _variant_levels(rows)
+    # Both counts below need the first rows; they are found once.
+    first = first_per_key(rows, "athlete_id", keep=keys).persist()
+    levels = _variant_levels(rows, first)
     if train_ids is not None:
         levels = levels.join(train_ids.select("athlete_id"), "athlete_id", "left_semi")
     m_row = levels.agg(
@@ -245,7 +247,6 @@ def learn(rows: DataFrame, train_ids: DataFrame | None = None) -> IdentityModel:
           for f, top in FIELDS for lvl in range(top + 1)],
     ).first()
 
-    first = first_per_key(rows, "athlete_id", keep=keys)
     tops = [F.col(f"{f}_{top}") for f, top in FIELDS]
     all_top = F.concat_ws(_SEP, *tops)
     for c in tops:
@@ -257,6 +258,7 @@ def learn(rows: DataFrame, train_ids: DataFrame | None = None) -> IdentityModel:
     per_key = stacked.groupBy("key_name", "value").count().groupBy("key_name").agg(
         F.sum(_pairs(F.col("count"))).alias("pairs"), F.sum("count").alias("present"))
     stats = {r["key_name"]: (float(r["pairs"] or 0), int(r["present"] or 0)) for r in per_key.collect()}
+    first.unpersist()
     return fit(m_row.asDict(), stats)
 
 
@@ -313,13 +315,13 @@ def link(rows: DataFrame, model: IdentityModel) -> DataFrame:
     patterns = model.minimal_patterns()
     if not patterns:
         return rows.sparkSession.createDataFrame([], "athlete_id bigint, person_id bigint, person_ids bigint")
-    variants = rows.select("athlete_id", *key_columns()).distinct()
     entries = []
     for i, p in enumerate(patterns):
         key, mask, full = _pattern_key(i, p)
-        entries.append(F.struct(key.alias("match_key"), mask.alias("mask"), F.lit(full).alias("full")))
-    keyed = variants.select("athlete_id", F.explode(F.array(*entries)).alias("e")).select(
-        "athlete_id", "e.*").where(F.col("match_key").isNotNull()).distinct()
+        # The keys are long texts; 16 bytes stand for each while they move.
+        entries.append(F.struct(F.unhex(F.md5(key)).alias("match_key"), mask.alias("mask"), F.lit(full).alias("full")))
+    keyed = rows.select("athlete_id", F.explode(F.array(*entries)).alias("e")).select(
+        "athlete_id", "e.*").where(F.col("match_key").isNotNull())
     class_min = keyed.groupBy("match_key", "mask").agg(F.min("athlete_id").alias("dst"))
     k, c = keyed.alias("k"), class_min.alias("c")
     edges = k.join(c, F.col("k.match_key") == F.col("c.match_key")).where(

@@ -2,9 +2,12 @@
 
 import datetime as dt
 import os
+from types import SimpleNamespace
 
 from podium.model import DEFAULT_BOUNDS, sheet_schema
+from podium.operators.graph import connected_components
 from podium.operators.ordering import dense_number
+from podium.plans import identity
 from podium.plans.deliveries import approx_event_participants
 from podium.plans.quality import conflicting_rows
 from podium.plans.rules import schedule_conflicts
@@ -77,3 +80,17 @@ def test_schedule_conflicts_need_no_numbers(spark, monkeypatch):
     monkeypatch.setattr("podium.plans.tables.dense_number", None)
     found = schedule_conflicts(Load(Sheets(*sheets))).collect()
     assert sorted(map(tuple, found)) == [(a, dt.date(2026, 2, 1), 2, [7, 8]) for a in (BASE + 1, BASE + 2)]
+
+
+def test_identity_keys_stay_short(spark, monkeypatch):
+    """However long the names are, what moves to find equal ones doesn't grow with them."""
+    name = "x" * 500
+    sheet = spark.createDataFrame([{"source_file": "a.xlsx", "row_no": i, "numSp": str(BASE + i % 40), "nomSp": f"{name}{i % 20}", "prenomSp": name,
+                                    "pays": "p", "dateNaisSp": f"19{50 + i % 20}-01-01"} for i in range(80)], sheet_schema("athlete_sheet"))
+    rows = identity.identity_rows(sheet).checkpoint()
+    edges = []
+    monkeypatch.setattr(identity, "connected_components", lambda e: edges.append(e) or connected_components(e))
+    model = SimpleNamespace(minimal_patterns=lambda: [(3, 3, 3, 1)])
+    found = {r.athlete_id: r.person_id for r in identity.link(rows, model).collect()}
+    assert found == {BASE + i: BASE + i % 20 for i in range(40)}
+    assert "md5" in _plan(edges[0])
