@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from podium.llm import passages
 from podium.llm.components import components
 from podium.llm.near_duplicates import near_duplicates
 from podium.llm.passages import common_passages, compact_windows, remove_passages, repeated_passages
@@ -211,3 +212,12 @@ def test_recall_of_edited_passages(spark):
     assert all(r.doc_id == r.earlier_id + 1000 for r in found)
     missed = similar - {r.doc_id for r in found}
     assert len(similar) > 300 and len(missed) <= 0.1 * len(similar)
+
+
+def test_only_listed_documents_are_joined(spark):
+    rows = spark.range(-500, 1500).selectExpr("id as doc_id", "cast(id as string) as text")
+    ids = spark.range(0, 1500, 10).selectExpr("id as doc_id")
+    listed, others = (sorted(r.doc_id for r in part.collect()) for part in passages._split(rows, ids))
+    assert sorted(listed + others) == list(range(-500, 1500))
+    assert set(range(0, 1500, 10)) <= set(listed) and len(listed) < 160
+    assert [part.count() for part in passages._split(rows, ids.where("doc_id < 0"))] == [0, 2000]
