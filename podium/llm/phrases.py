@@ -14,12 +14,13 @@ then counted without need, but each for a full cycle too, so no count is wrong.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast, StorageLevel, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +35,10 @@ SHARDS = 4
 PLACES = 1 << 25
 _NEVER = 255
 _BATCH_BYTES = 4 << 20
+#: Most counts that a task gathers before it hands them on.
+_GATHERED = 1 << 21
+#: The step from which counts are few and each step ends with a checkpoint. Until then plans grow with every step.
+_FEW = 6
 
 #: The bytes that end a phrase, and those that only end a word.
 _BREAKS = np.zeros(256, bool)
@@ -43,13 +48,18 @@ _WORD[list(b" \t")] = False
 
 
 def _encode(parts: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Texts as numbers: per batch and language its distinct words, their hashes, and the text as places in that list, -1 where a phrase ends."""
+    """Texts as numbers: per batch and language its distinct words, their hashes, and the text as places in that list, -1 where a phrase ends.
+
+    A quarter of the batches have a level above 0, a quarter of these one above 1, and so on.
+    """
     turn = TaskContext.get().partitionId()
+    draw = np.random.default_rng(turn)
     held, size = [], 0
 
     def rows() -> pa.RecordBatch:
         nonlocal turn
         turn += 1
+        level = min(int(draw.geometric(0.75)) - 1, 9)
         out = []
         for lang in dict.fromkeys(lang for lang, _ in held):
             w = split_words([text for other, text in held if other == lang], inside=_WORD)
@@ -58,10 +68,11 @@ def _encode(parts: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordB
             codes = np.insert(codes.astype(np.int32), np.flatnonzero(np.diff(breaks)) + 1, -1)
             words = [w.data[a:b].tobytes().decode("utf-8", "surrogatepass") for a, b in zip(w.start[first], w.end[first])]
             out.append({"lang": lang, "words": words, "hashes": hashes.tobytes(), "codes": codes.tobytes(),
-                        "n_words": len(w.hashes), "shard": turn % shards})
+                        "n_words": len(w.hashes), "shard": turn % shards, "level": level})
         held.clear()
         return pa.RecordBatch.from_pylist(out, pa.schema([("lang", pa.string()), ("words", pa.list_(pa.string())), ("hashes", pa.binary()),
-                                                          ("codes", pa.binary()), ("n_words", pa.int64()), ("shard", pa.int32())]))
+                                                          ("codes", pa.binary()), ("n_words", pa.int64()), ("shard", pa.int32()),
+                                                          ("level", pa.int32())]))
 
     for part in parts:
         for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist()):
@@ -74,7 +85,7 @@ def _encode(parts: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordB
         yield rows()
 
 
-_ENCODED = "lang string, words array<string>, hashes binary, codes binary, n_words long, shard int"
+_ENCODED = "lang string, words array<string>, hashes binary, codes binary, n_words long, shard int, level int"
 
 
 def _levels(row: dict, reached: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -102,15 +113,33 @@ def _step(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def _count(parts: Iterator[pa.RecordBatch], reached: Broadcast, step: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
     """Occurrences, in one shard, of the phrases that are in their cycle."""
+    held, gathered = defaultdict(list), 0
+
+    def sums() -> Iterator[pa.RecordBatch]:
+        for (size, first), counts in held.items():
+            keys, times = (np.concatenate(c) for c in zip(*counts))
+            if len(counts) > 1:
+                order = np.argsort(keys, kind="stable")
+                keys = keys[order]
+                starts = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+                keys, times = keys[starts], np.add.reduceat(times[order], starts)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), size, np.int32)),
+                pa.array(np.full(len(keys), first, np.int32)), pa.array(times)], names=["key", "size", "start", "n"])
+        held.clear()
+
     for part in parts:
         for row in part.to_pylist():
             for size, keys, there, start in _levels(row, reached.value, longest):
                 for first in range(max(1, step - shards + 1), step + 1):
                     found, times = np.unique(keys[there & (start == first)], return_counts=True)
                     if len(found):
-                        yield pa.RecordBatch.from_arrays([
-                            pa.array(found.view(np.int64)), pa.array(np.full(len(found), size, np.int32)),
-                            pa.array(np.full(len(found), first, np.int32)), pa.array(times)], names=["key", "size", "start", "n"])
+                        held[size, first].append((found, times))
+                        gathered += len(found)
+            if gathered >= _GATHERED:
+                yield from sums()
+                gathered = 0
+    yield from sums()
 
 
 def _describe(parts: Iterator[pa.RecordBatch], frequent: Broadcast, longest: int) -> Iterator[pa.RecordBatch]:
@@ -150,24 +179,60 @@ def _mark(table: np.ndarray, keys: DataFrame, value: int) -> bool:
 def frequent_phrases(texts: DataFrame, min_count: int, longest: int, shards: int, places: int = PLACES) -> DataFrame:
     """Phrases of the encoded ``texts`` with at least ``min_count`` occurrences: key, size, n.
 
-    Every step ends with a checkpoint, so nothing needs its table of reached phrases later.
+    In the first steps, which count most phrases, counts stay in the partition of their key and aren't shuffled again.
     """
+    spark = texts.sparkSession
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     reached, latest, step = np.full(places, _NEVER, np.uint8), 1, 0
-    counts, done = None, []
+    counts, kept, tables, done = None, None, [], []
     while step < latest + shards - 1:
         step += 1
-        shared = texts.sparkSession.sparkContext.broadcast(reached)
+        shared = spark.sparkContext.broadcast(reached)
+        tables.append(shared)
         new = texts.where(F.col("shard") == step % shards).select("lang", "hashes", "codes").mapInArrow(
             lambda parts, shared=shared, step=step: _count(parts, shared, step, shards, longest), "key long, size int, start int, n long")
-        counts = (new if counts is None else counts.union(new)).groupBy("key", "size", "start").agg(F.sum("n").alias("n")).checkpoint()
+        if step <= _FEW:
+            new = new.repartition(n_parts, "key")
+        before, kept = kept, (new if counts is None else counts.union(new)).groupBy("key", "size", "start").agg(F.sum("n").alias("n"))
+        kept = kept.persist(StorageLevel.DISK_ONLY) if step < _FEW else kept.checkpoint()
         often = F.col("n") >= min_count
-        if _mark(reached, counts.where(often & (F.col("size") < longest)), step + 1):
+        if _mark(reached, kept.where(often & (F.col("size") < longest)), step + 1):
             latest = step + 1
         complete = F.col("start") == step - shards + 1
-        done.append(counts.where(complete & often).select("key", "size", "n"))
-        counts = counts.where(~complete)
+        if step >= shards:
+            ended = kept.where(complete & often).select("key", "size", "n")
+            done.append(ended.checkpoint() if step < _FEW else ended)
+        counts = kept.where(~complete)
+        if before:
+            before.unpersist()
+        while step >= _FEW and tables:
+            tables.pop().destroy()
+    kept.unpersist()
+    for shared in tables:
+        shared.destroy()
+    return reduce(DataFrame.union, done).coalesce(n_parts)
+
+
+def _described(frequent: DataFrame, texts: DataFrame, highest: int, places: int, longest: int) -> DataFrame:
+    """``frequent`` with the language and parts of every phrase.
+
+    A few batches of the texts describe the most common phrases, and each further level, with about four
+    times as many batches, only those not seen before. So a phrase isn't described by every batch that holds it.
+    """
+    found, rest = [], frequent
+    for level in range(highest, -1, -1):
+        table = np.full(places, _NEVER, np.uint8)
+        if not _mark(table, rest, 1):
+            break
+        shared = texts.sparkSession.sparkContext.broadcast(table)
+        parts = texts.where(F.col("level") == level).select("lang", "words", "hashes", "codes").mapInArrow(
+            lambda batch, shared=shared: _describe(batch, shared, longest), "key long, lang string, left long, right long, word string").distinct()
+        seen = rest.join(parts, "key", "left").checkpoint()
+        found.append(seen.where("lang is not null"))
+        rest = seen.where("lang is null").select("key", "size", "n")
         shared.destroy()
-    return reduce(DataFrame.union, done)
+    return reduce(DataFrame.union, found) if found else frequent.join(
+        texts.sparkSession.createDataFrame([], "key long, lang string, left long, right long, word string"), "key")
 
 
 def _spelled_out(phrases: DataFrame, longest: int) -> DataFrame:
@@ -215,18 +280,13 @@ def mine_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LON
     ensure_checkpoint_dir(spark)
     folder = scratch_path(spark, "phrase-texts")
     rows = docs.where("text is not null").select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    rows.mapInArrow(lambda parts: _encode(parts, shards), _ENCODED).write.partitionBy("shard").parquet(folder)
+    rows.mapInArrow(lambda parts: _encode(parts, shards), _ENCODED).write.partitionBy("shard", "level").parquet(folder)
     texts = spark.read.schema(_ENCODED).parquet(folder)
     # No more than n / min_count phrases of any length can be frequent; a smaller table than that counts some in vain.
-    n_words = texts.agg(F.sum("n_words")).first()[0] or 0
+    n_words, highest = (v or 0 for v in texts.agg(F.sum("n_words"), F.max("level")).first())
     places = min(places, 1 << max(6, (8 * n_words // min_count).bit_length()))
     frequent = frequent_phrases(texts, min_count, longest, shards, places).checkpoint()
-    table = np.full(places, _NEVER, np.uint8)
-    _mark(table, frequent, 1)
-    shared = spark.sparkContext.broadcast(table)
-    parts = texts.select("lang", "words", "hashes", "codes").mapInArrow(
-        lambda batch: _describe(batch, shared, longest), "key long, lang string, left long, right long, word string").distinct()
-    phrases = frequent.join(parts, "key").checkpoint()
+    phrases = _described(frequent, texts, highest, places, longest)
     covered = phrases.select(F.explode(F.array("left", "right")).alias("key"), "n").groupBy("key").agg(F.max("n").alias("longer"))
     totals = texts.groupBy("lang").agg(F.sum("n_words").alias("total"))
     scored = (_spelled_out(phrases, longest).join(covered, "key", "left").where(F.expr(f"not coalesce(100 * longer >= {cover} * n, false)"))

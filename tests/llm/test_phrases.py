@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
+from podium.llm import phrases
 from podium.llm.phrases import mine_phrases
 
 
@@ -53,3 +54,17 @@ def test_odd_documents(odd_docs, no_docs):
     assert {r.lang for r in mine_phrases(odd_docs, 1).collect()} == {"und"}
     assert mine_phrases(odd_docs).count() == 0
     assert mine_phrases(no_docs).count() == 0
+
+
+def test_phrases_are_described_by_few_batches(spark):
+    rows = spark.createDataFrame([("xx", "new york times la la")] * 400, "lang string, text string").repartition(100)
+    texts = rows.mapInArrow(lambda parts: phrases._encode(parts, 4), phrases._ENCODED).checkpoint()
+    levels = [r.level for r in texts.select("level").collect()]
+    assert max(levels) > 0 and levels.count(max(levels)) < len(levels) / 5
+    frequent = phrases.frequent_phrases(texts, 100, 5, 4, 1 << 12).checkpoint()
+    found = phrases._described(frequent, texts, max(levels), 1 << 12, 5).collect()
+    assert {r.word for r in found if r.size == 1} == {"new", "york", "times", "la"}
+    assert len(found) == frequent.count() == 4 + 4 + 3 + 2 + 1
+    # Once the highest level has described all of them, the other batches aren't asked.
+    only = texts.where(texts.level == max(levels))
+    assert sorted(found) == sorted(phrases._described(frequent, only, max(levels), 1 << 12, 5).collect())
